@@ -13,12 +13,19 @@ from pyspark.sql import functions as F
 
 from pkgfleet.sources.locations import materialize
 
+# Propagate-and-jump steps between two checkpoints.
+_STEPS_PER_ROUND = 2
+
 
 def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
     """``(node, component)`` for every node of ``edges(src, dst)``.
 
-    ``component`` is the smallest node id of the node's component. Raises
-    ``RuntimeError`` if labels still change after ``max_rounds`` rounds.
+    ``component`` is the smallest node id of the node's component. Each round
+    first takes the smallest label among a node and its neighbours, then
+    jumps: a node adopts the label of its label. Labels only decrease, and the
+    jump shortens long chains, so rounds grow roughly with the logarithm of
+    the component diameter. Raises ``RuntimeError`` if labels still change
+    after ``max_rounds`` rounds.
     """
     both = (
         edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
@@ -27,22 +34,23 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
         .distinct()
     )
     both = materialize(both)
-    nodes = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node"))).distinct()
-    labels = materialize(nodes.select("node", F.col("node").alias("component")))
+    labels = materialize(
+        both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component"))
+    )
     for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "a"), "a").select(
-            F.col("b").alias("node"), "component"
-        )
-        improved = (
-            labels.unionByName(offered)
-            .groupBy("node")
-            .agg(F.min("component").alias("component"))
-        )
-        improved = materialize(improved)
-        changed = improved.join(labels.withColumnRenamed("component", "old"), "node").where(
-            F.col("component") != F.col("old")
+        step = labels
+        for _ in range(_STEPS_PER_ROUND):
+            offered = both.join(step.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "component")
+            spread = step.unionByName(offered).groupBy("node").agg(F.min("component").alias("component"))
+            step = spread.join(
+                spread.select(F.col("node").alias("component"), F.col("component").alias("_via")), "component", "left"
+            ).select("node", F.least("component", F.coalesce("_via", "component")).alias("component"))
+        improved = materialize(
+            step.join(labels.withColumnRenamed("component", "_old"), "node")
+            .withColumn("_changed", F.col("component") != F.col("_old"))
+            .drop("_old")
         )
-        labels = improved
-        if changed.isEmpty():
+        labels = improved.drop("_changed")
+        if improved.where("_changed").isEmpty():
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -11,6 +11,7 @@ import os
 import tempfile
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -62,6 +63,14 @@ def join_path(root: str, *parts: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared work folder."""
+    """Cut lineage with a reliable checkpoint in the shared work folder.
+
+    The rows are persisted first: writing a reliable checkpoint otherwise
+    computes its input a second time.
+    """
     work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
