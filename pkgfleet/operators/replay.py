@@ -6,36 +6,41 @@ is checked in this order: unknown environment, unknown version, conflict with
 anything already in the environment (active or not), duplicate, else
 installed. A REMOVE drops the pair if present.
 
-How the replay is split so that no environment becomes one huge task:
+How the replay runs without any environment becoming one sequential task:
 
 * Verdicts that need no state (bad op, unknown ids) come from joins.
-* A request can only be influenced by requests of the same environment whose
-  versions lie in the same connected component of the conflict graph. The
-  replay is therefore keyed by ``(env_id, conflict component)``; a hot
-  environment spreads over many independent keys.
 * Versions without any conflict partner need no fold at all: after any INSTALL
   the pair is present and after any REMOVE it is absent, so each verdict
   follows from the previous request on the same pair (a ``lag`` window).
-* The remaining requests are range-free sorted streams per key, folded by
-  ``mapInPandas`` with the key's installed set as the only state; a group is
-  never collected into memory.
-
-Atomic groups (requests sharing ``env_id`` and ``txn_id``) couple keys, so in
-atomic mode keys are merged into connected components of the graph that also
-links the members of each group.
+* Versions with conflict partners are solved as a fixed point. Given a guess
+  of which installs are refused for conflicts, the presence of every
+  ``(env_id, version_id)`` at every moment follows from a window over that
+  pair's own requests; each install then checks its partners' presence at its
+  own moment (an as-of lookup in the same window). Re-deriving the refused set
+  from the previous one fixes at least the earliest wrong verdict of every
+  environment per round, and the true refused set is the unique fixed point,
+  so rounds repeat until nothing changes. Every round is keyed by
+  ``(env_id, version_id)``, so a hot environment spreads over all its versions.
+* Environments still changing after ``max_rounds`` rounds (only possible with
+  very long chains of conflicts deciding each other) are folded exactly by a
+  sorted ``mapInPandas`` stream per environment whose only state is the
+  installed set; an environment that stopped changing is already final.
+
+Atomic groups (requests sharing ``env_id`` and ``txn_id``) succeed or fail as a
+whole, which couples otherwise independent requests. They are folded per key,
+where keys are connected components of the graph linking versions in
+conflict and the members of each group, within one environment.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pkgfleet.functions.components import connected_components
-from pkgfleet.functions.conflicts import canonical_pairs, partner_lists
+from pkgfleet.functions.conflicts import canonical_pairs, partner_pairs
 from pkgfleet.functions.sequencing import assign_ids
 from pkgfleet.functions.text import normalized_op
 from pkgfleet.sources.catalog import Catalog
@@ -43,23 +48,43 @@ from pkgfleet.sources.locations import materialize
 
 INSTALL, REMOVE = "INSTALL", "REMOVE"
 EFFECTIVE = ("INSTALLED", "REMOVED")
-_NONE = -(2**63)  # stands for a null id inside fold keys
+_NONE = -(2**63)  # stands for a null id inside fold keys, and for "before every request"
+MAX_FIXPOINT_ROUNDS = 50
 
 _FOLD_OUT = StructType([StructField("seq", LongType(), False), StructField("verdict", StringType(), False)])
 
 
-@dataclass(frozen=True)
 class ConflictIndex:
-    """Per-version conflict component and partner list, computed once per conflict table."""
+    """Conflict partners of each version, computed once per conflict table.
 
-    components: DataFrame  # version_id, comp
-    partners: DataFrame  # version_id, partners
+    ``pairs`` holds ``(version_id, partner_id)`` in both directions and
+    ``partners`` one array per version. Connected components, needed only for
+    atomic groups, are computed on first use.
+    """
+
+    def __init__(self, conflict_pair: DataFrame):
+        self._conflict_pair = conflict_pair
+        self.pairs = materialize(partner_pairs(conflict_pair))
+        self.partners = materialize(
+            self.pairs.groupBy("version_id").agg(F.sort_array(F.collect_list("partner_id")).alias("partners"))
+        )
+        self._components: DataFrame | None = None
 
     @staticmethod
     def build(conflict_pair: DataFrame) -> ConflictIndex:
-        pairs = canonical_pairs(conflict_pair).select(F.col("version_lo").alias("src"), F.col("version_hi").alias("dst"))
-        comps = connected_components(pairs).select(F.col("node").alias("version_id"), F.col("component").alias("comp"))
-        return ConflictIndex(materialize(comps), materialize(partner_lists(conflict_pair)))
+        return ConflictIndex(conflict_pair)
+
+    @property
+    def components(self) -> DataFrame:
+        """``(version_id, comp)``: the connected component of each version with a partner."""
+        if self._components is None:
+            edges = canonical_pairs(self._conflict_pair).select(
+                F.col("version_lo").alias("src"), F.col("version_hi").alias("dst")
+            )
+            self._components = connected_components(edges).select(
+                F.col("node").alias("version_id"), F.col("component").alias("comp")
+            )
+        return self._components
 
 
 def distinct_requests(change_request: DataFrame) -> DataFrame:
@@ -221,11 +246,13 @@ def replay_requests(
     environment: DataFrame,
     package_version: DataFrame,
     conflicts: ConflictIndex | None,
+    max_rounds: int = MAX_FIXPOINT_ROUNDS,
 ) -> DataFrame:
     """Verdicts for distinct, normalized ``requests`` applied in ``seq`` order to ``start_installs``.
 
     ``start_installs`` holds ``env_id, version_id`` pairs (duplicates allowed).
-    ``conflicts`` may be None when no request is an INSTALL.
+    ``conflicts`` may be None when no request is an INSTALL. ``max_rounds``
+    bounds the fixed-point rounds before unsettled environments are folded.
     Returns seq, ts, env_id, version_id, op, txn_id, verdict.
     """
     start_pairs = start_installs.select("env_id", "version_id").distinct()
@@ -234,14 +261,118 @@ def replay_requests(
     stateful = classified.where(F.col("pre_verdict").isNull())
     if conflicts is None:
         return stateless.select(_OUT_COLS).unionByName(_window_verdicts(stateful, start_pairs).select(_OUT_COLS))
-    tagged = stateful.join(conflicts.components, "version_id", "left")
-    plain = tagged.where(F.col("comp").isNull()).drop("comp")
-    linked = tagged.where(F.col("comp").isNotNull())
-    keys = linked.select("env_id", "comp").distinct()
-    seeds = start_pairs.join(conflicts.components, "version_id").join(keys, ["env_id", "comp"], "left_semi")
-    fold_rows = linked.join(conflicts.partners, "version_id", "left").select(
+    capable = conflicts.partners.select("version_id", F.lit(True).alias("_capable"))
+    tagged = stateful.join(capable, "version_id", "left")
+    plain = tagged.where(F.col("_capable").isNull()).drop("_capable")
+    linked = materialize(tagged.where(F.col("_capable").isNotNull()).drop("_capable"))
+    solved = _conflict_verdicts(linked, start_pairs, conflicts, max_rounds)
+    return (
+        stateless.select(_OUT_COLS)
+        .unionByName(_window_verdicts(plain, start_pairs).select(_OUT_COLS))
+        .unionByName(linked.join(solved, "seq").select(_OUT_COLS))
+    )
+
+
+def _refusals(events: DataFrame, start: DataFrame, probes: DataFrame, refused: DataFrame) -> DataFrame:
+    """One round: installs refused because some partner is present at their moment, given ``refused``."""
+    marked = events.join(refused.select("seq", F.lit(True).alias("_refused")), "seq", "left")
+    timeline = marked.select(
+        "env_id",
+        "version_id",
+        F.col("seq").alias("_pos"),
+        F.when(F.col("_refused").isNull(), F.col("_install")).alias("_state"),
+        F.lit(None).cast("long").alias("_probe"),
+    ).unionByName(start).unionByName(probes)
+    upto = Window.partitionBy("env_id", "version_id").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        timeline.withColumn("_present", F.last("_state", ignorenulls=True).over(upto))
+        .where(F.col("_probe").isNotNull() & F.col("_present"))
+        .select(F.col("_probe").alias("seq"), "env_id")
+        .distinct()
+    )
+
+
+def _conflict_verdicts(
+    linked: DataFrame, start_pairs: DataFrame, conflicts: ConflictIndex, max_rounds: int
+) -> DataFrame:
+    """``(seq, verdict)`` for stateful requests whose version has conflict partners."""
+    events = materialize(linked.select("seq", "env_id", "version_id", (F.col("op") == INSTALL).alias("_install")))
+    start = materialize(
+        start_pairs.join(conflicts.partners.select("version_id"), "version_id", "left_semi").select(
+            "env_id",
+            "version_id",
+            F.lit(_NONE).alias("_pos"),
+            F.lit(True).alias("_state"),
+            F.lit(None).cast("long").alias("_probe"),
+        )
+    )
+    # Each install asks, at its own moment, whether each of its partners is present.
+    probes = materialize(
+        events.where("_install")
+        .join(conflicts.pairs, "version_id")
+        .select(
+            "env_id",
+            F.col("partner_id").alias("version_id"),
+            F.col("seq").alias("_pos"),
+            F.lit(None).cast("boolean").alias("_state"),
+            F.col("seq").alias("_probe"),
+        )
+    )
+    refused = materialize(events.limit(0).select("seq", "env_id"))
+    unsettled = None
+    for _ in range(max_rounds):
+        nxt = materialize(_refusals(events, start, probes, refused))
+        changed = materialize(
+            nxt.join(refused, "seq", "left_anti")
+            .unionByName(refused.join(nxt, "seq", "left_anti"))
+            .select("env_id")
+            .distinct()
+        )
+        refused = nxt
+        if changed.isEmpty():
+            unsettled = None
+            break
+        unsettled = changed
+    marked = events.join(refused.select("seq", F.lit(True).alias("_refused")), "seq", "left")
+    timeline = marked.select(
+        "seq",
+        "env_id",
+        "version_id",
+        F.col("seq").alias("_pos"),
+        "_install",
+        F.col("_refused").isNotNull().alias("_refused"),
+        F.when(F.col("_refused").isNull(), F.col("_install")).alias("_state"),
+    ).unionByName(
+        start.select(
+            F.lit(None).cast("long").alias("seq"),
+            "env_id",
+            "version_id",
+            "_pos",
+            F.lit(None).cast("boolean").alias("_install"),
+            F.lit(False).alias("_refused"),
+            "_state",
+        )
+    )
+    before_w = Window.partitionBy("env_id", "version_id").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.last("_state", ignorenulls=True).over(before_w), F.lit(False))
+    verdict = (
+        F.when(F.col("_install") & F.col("_refused"), F.lit("CONFLICT"))
+        .when(F.col("_install") & before, F.lit("DUPLICATE"))
+        .when(F.col("_install"), F.lit("INSTALLED"))
+        .when(before, F.lit("REMOVED"))
+        .otherwise(F.lit("NOT_INSTALLED"))
+    )
+    solved = timeline.withColumn("verdict", verdict).where(F.col("seq").isNotNull()).select("seq", "env_id", "verdict")
+    if unsettled is None:
+        return solved.drop("env_id")
+    # Environments whose refusals were still changing: fold their requests exactly.
+    rest = linked.join(unsettled, "env_id", "left_semi")
+    seeds = start_pairs.join(conflicts.partners.select("version_id"), "version_id", "left_semi").join(
+        unsettled, "env_id", "left_semi"
+    )
+    fold_rows = rest.join(conflicts.partners, "version_id").select(
         F.col("env_id").alias("_k1"),
-        F.col("comp").alias("_k2"),
+        F.lit(0).cast("long").alias("_k2"),
         F.lit(1).alias("_kind"),
         F.col("seq").alias("_grp"),
         "seq",
@@ -252,7 +383,7 @@ def replay_requests(
     ).unionByName(
         seeds.select(
             F.col("env_id").alias("_k1"),
-            F.col("comp").alias("_k2"),
+            F.lit(0).cast("long").alias("_k2"),
             F.lit(0).alias("_kind"),
             F.lit(_NONE).alias("_grp"),
             F.lit(_NONE).alias("seq"),
@@ -262,12 +393,8 @@ def replay_requests(
             F.lit(None).cast("array<bigint>").alias("partners"),
         )
     )
-    folded = linked.drop("comp").join(_fold(fold_rows, atomic=False), "seq")
-    return (
-        stateless.select(_OUT_COLS)
-        .unionByName(_window_verdicts(plain, start_pairs).select(_OUT_COLS))
-        .unionByName(folded.select(_OUT_COLS))
-    )
+    settled = solved.join(unsettled, "env_id", "left_anti").drop("env_id")
+    return settled.unionByName(_fold(fold_rows, atomic=False))
 
 
 def replay_atomic_requests(

@@ -135,3 +135,22 @@ def test_replay_has_no_python_udf_outside_the_fold(spark):
     plan = replay.replay_change_requests(cat)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan
     assert plan.count("MapInPandas") <= 1
+
+
+@pytest.mark.parametrize("max_rounds", [1, 2])
+def test_unsettled_environments_fall_back_to_the_exact_fold(spark, max_rounds):
+    from pkgfleet.operators import replay
+    from pkgfleet.sources.catalog import load_catalog
+
+    location = data_dir("odd")
+    cat = load_catalog(spark, location)
+    verdicts = replay.replay_requests(
+        replay.distinct_requests(cat.change_request),
+        cat.environment_package,
+        cat.environment,
+        cat.package_version,
+        replay.ConflictIndex.build(cat.conflict_pair),
+        max_rounds=max_rounds,
+    )
+    got = {r["seq"]: r["verdict"] for r in verdicts.collect()}
+    assert got == Model(location).replay()
