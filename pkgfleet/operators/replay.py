@@ -12,7 +12,11 @@ How the replay runs without any environment becoming one sequential task:
 * Versions without any conflict partner need no fold at all: after any INSTALL
   the pair is present and after any REMOVE it is absent, so each verdict
   follows from the previous request on the same pair (a ``lag`` window).
-* Versions with conflict partners are solved as a fixed point. Given a guess
+* Requests on versions with conflict partners are folded exactly, one sorted
+  ``mapInPandas`` stream per environment holding only its installed set, as
+  long as the environment has fewer than ``HOT_ENV_REQUESTS`` of them. Hot
+  environments (at most total / threshold of them) are solved as a fixed
+  point instead, so no single task replays an unbounded history. Given a guess
   of which installs are refused for conflicts, the presence of every
   ``(env_id, version_id)`` at every moment follows from a window over that
   pair's own requests; each install then checks its partners' presence at its
@@ -50,6 +54,8 @@ INSTALL, REMOVE = "INSTALL", "REMOVE"
 EFFECTIVE = ("INSTALLED", "REMOVED")
 _NONE = -(2**63)  # stands for a null id inside fold keys, and for "before every request"
 MAX_FIXPOINT_ROUNDS = 50
+# Requests on conflicting versions above which one environment is too hot for one sequential task.
+HOT_ENV_REQUESTS = 1_000_000
 
 _FOLD_OUT = StructType([StructField("seq", LongType(), False), StructField("verdict", StringType(), False)])
 
@@ -247,12 +253,15 @@ def replay_requests(
     package_version: DataFrame,
     conflicts: ConflictIndex | None,
     max_rounds: int = MAX_FIXPOINT_ROUNDS,
+    hot_env_requests: int = HOT_ENV_REQUESTS,
 ) -> DataFrame:
     """Verdicts for distinct, normalized ``requests`` applied in ``seq`` order to ``start_installs``.
 
     ``start_installs`` holds ``env_id, version_id`` pairs (duplicates allowed).
-    ``conflicts`` may be None when no request is an INSTALL. ``max_rounds``
-    bounds the fixed-point rounds before unsettled environments are folded.
+    ``conflicts`` may be None when no request is an INSTALL. Environments with
+    at least ``hot_env_requests`` requests on conflicting versions are solved as
+    a fixed point; ``max_rounds`` bounds its rounds before still unsettled
+    environments are folded.
     Returns seq, ts, env_id, version_id, op, txn_id, verdict.
     """
     start_pairs = start_installs.select("env_id", "version_id").distinct()
@@ -265,7 +274,7 @@ def replay_requests(
     tagged = stateful.join(capable, "version_id", "left")
     plain = tagged.where(F.col("_capable").isNull()).drop("_capable")
     linked = materialize(tagged.where(F.col("_capable").isNotNull()).drop("_capable"))
-    solved = _conflict_verdicts(linked, start_pairs, conflicts, max_rounds)
+    solved = _conflict_verdicts(linked, start_pairs, conflicts, max_rounds, hot_env_requests)
     return (
         stateless.select(_OUT_COLS)
         .unionByName(_window_verdicts(plain, start_pairs).select(_OUT_COLS))
@@ -293,9 +302,59 @@ def _refusals(events: DataFrame, start: DataFrame, probes: DataFrame, refused: D
 
 
 def _conflict_verdicts(
+    linked: DataFrame, start_pairs: DataFrame, conflicts: ConflictIndex, max_rounds: int, hot_threshold: int
+) -> DataFrame:
+    """``(seq, verdict)`` for stateful requests whose version has conflict partners.
+
+    Environments are independent. One with fewer than ``hot_threshold`` such
+    requests is folded as one sorted stream; the hot ones, whose number is at
+    most the request count divided by the threshold, are solved as a fixed point.
+    """
+    hot = materialize(
+        linked.groupBy("env_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= hot_threshold).select("env_id")
+    )
+    if hot.isEmpty():
+        return _fold_by_env(linked, start_pairs, conflicts)
+    cold = _fold_by_env(linked.join(hot, "env_id", "left_anti"), start_pairs, conflicts)
+    hot_rows = materialize(linked.join(hot, "env_id", "left_semi"))
+    return cold.unionByName(_fixed_point_verdicts(hot_rows, start_pairs.join(hot, "env_id", "left_semi"), conflicts, max_rounds))
+
+
+def _fold_by_env(rows: DataFrame, start_pairs: DataFrame, conflicts: ConflictIndex) -> DataFrame:
+    """Exact ordered fold of ``rows`` per environment: ``(seq, verdict)``."""
+    seeds = start_pairs.join(conflicts.partners.select("version_id"), "version_id", "left_semi").join(
+        rows.select("env_id").distinct(), "env_id", "left_semi"
+    )
+    fold_rows = rows.join(conflicts.partners, "version_id").select(
+        F.col("env_id").alias("_k1"),
+        F.lit(0).cast("long").alias("_k2"),
+        F.lit(1).alias("_kind"),
+        F.col("seq").alias("_grp"),
+        "seq",
+        F.col("version_id").alias("_ver"),
+        "op",
+        "pre_verdict",
+        "partners",
+    ).unionByName(
+        seeds.select(
+            F.col("env_id").alias("_k1"),
+            F.lit(0).cast("long").alias("_k2"),
+            F.lit(0).alias("_kind"),
+            F.lit(_NONE).alias("_grp"),
+            F.lit(_NONE).alias("seq"),
+            F.col("version_id").alias("_ver"),
+            F.lit(None).cast("string").alias("op"),
+            F.lit(None).cast("string").alias("pre_verdict"),
+            F.lit(None).cast("array<bigint>").alias("partners"),
+        )
+    )
+    return _fold(fold_rows, atomic=False)
+
+
+def _fixed_point_verdicts(
     linked: DataFrame, start_pairs: DataFrame, conflicts: ConflictIndex, max_rounds: int
 ) -> DataFrame:
-    """``(seq, verdict)`` for stateful requests whose version has conflict partners."""
+    """Fixed-point verdicts for the requests of hot environments: ``(seq, verdict)``."""
     events = materialize(linked.select("seq", "env_id", "version_id", (F.col("op") == INSTALL).alias("_install")))
     start = materialize(
         start_pairs.join(conflicts.partners.select("version_id"), "version_id", "left_semi").select(
@@ -319,20 +378,35 @@ def _conflict_verdicts(
         )
     )
     refused = materialize(events.limit(0).select("seq", "env_id"))
+    # Only environments whose refusals changed in the last round can change in
+    # the next one, so each round recomputes just those environments.
+    active: DataFrame | None = None
     unsettled = None
     for _ in range(max_rounds):
-        nxt = materialize(_refusals(events, start, probes, refused))
+        if active is None:
+            nxt = materialize(_refusals(events, start, probes, refused))
+            before = refused
+        else:
+            nxt = materialize(
+                _refusals(
+                    events.join(active, "env_id", "left_semi"),
+                    start.join(active, "env_id", "left_semi"),
+                    probes.join(active, "env_id", "left_semi"),
+                    refused.join(active, "env_id", "left_semi"),
+                )
+            )
+            before = refused.join(active, "env_id", "left_semi")
         changed = materialize(
-            nxt.join(refused, "seq", "left_anti")
-            .unionByName(refused.join(nxt, "seq", "left_anti"))
+            nxt.join(before, "seq", "left_anti")
+            .unionByName(before.join(nxt, "seq", "left_anti"))
             .select("env_id")
             .distinct()
         )
-        refused = nxt
+        refused = nxt if active is None else materialize(refused.join(active, "env_id", "left_anti").unionByName(nxt))
         if changed.isEmpty():
             unsettled = None
             break
-        unsettled = changed
+        active = unsettled = changed
     marked = events.join(refused.select("seq", F.lit(True).alias("_refused")), "seq", "left")
     timeline = marked.select(
         "seq",
@@ -366,35 +440,10 @@ def _conflict_verdicts(
     if unsettled is None:
         return solved.drop("env_id")
     # Environments whose refusals were still changing: fold their requests exactly.
-    rest = linked.join(unsettled, "env_id", "left_semi")
-    seeds = start_pairs.join(conflicts.partners.select("version_id"), "version_id", "left_semi").join(
-        unsettled, "env_id", "left_semi"
-    )
-    fold_rows = rest.join(conflicts.partners, "version_id").select(
-        F.col("env_id").alias("_k1"),
-        F.lit(0).cast("long").alias("_k2"),
-        F.lit(1).alias("_kind"),
-        F.col("seq").alias("_grp"),
-        "seq",
-        F.col("version_id").alias("_ver"),
-        "op",
-        "pre_verdict",
-        "partners",
-    ).unionByName(
-        seeds.select(
-            F.col("env_id").alias("_k1"),
-            F.lit(0).cast("long").alias("_k2"),
-            F.lit(0).alias("_kind"),
-            F.lit(_NONE).alias("_grp"),
-            F.lit(_NONE).alias("seq"),
-            F.col("version_id").alias("_ver"),
-            F.lit(None).cast("string").alias("op"),
-            F.lit(None).cast("string").alias("pre_verdict"),
-            F.lit(None).cast("array<bigint>").alias("partners"),
-        )
-    )
     settled = solved.join(unsettled, "env_id", "left_anti").drop("env_id")
-    return settled.unionByName(_fold(fold_rows, atomic=False))
+    return settled.unionByName(
+        _fold_by_env(linked.join(unsettled, "env_id", "left_semi"), start_pairs.join(unsettled, "env_id", "left_semi"), conflicts)
+    )
 
 
 def replay_atomic_requests(

@@ -137,8 +137,9 @@ def test_replay_has_no_python_udf_outside_the_fold(spark):
     assert plan.count("MapInPandas") <= 1
 
 
-@pytest.mark.parametrize("max_rounds", [1, 2])
-def test_unsettled_environments_fall_back_to_the_exact_fold(spark, max_rounds):
+@pytest.mark.parametrize("hot_env_requests,max_rounds", [(1, 50), (1, 1), (1, 2), (200, 50)])
+def test_fixed_point_and_fold_agree_with_sequential_walk(spark, hot_env_requests, max_rounds):
+    """Every environment solved as a fixed point, cut short so unsettled ones fall back to the fold, or mixed."""
     from pkgfleet.operators import replay
     from pkgfleet.sources.catalog import load_catalog
 
@@ -151,6 +152,7 @@ def test_unsettled_environments_fall_back_to_the_exact_fold(spark, max_rounds):
         cat.package_version,
         replay.ConflictIndex.build(cat.conflict_pair),
         max_rounds=max_rounds,
+        hot_env_requests=hot_env_requests,
     )
     got = {r["seq"]: r["verdict"] for r in verdicts.collect()}
     assert got == Model(location).replay()
