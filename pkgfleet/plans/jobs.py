@@ -18,6 +18,7 @@ from pkgfleet.operators import feeds, graph, integrity, provisioning, replay, re
 from pkgfleet.schema import SNAPSHOT_TABLES
 from pkgfleet.sources.catalog import Catalog, load_catalog, table_path, table_row_counts, write_table
 from pkgfleet.sources.locations import fresh_location, join_path, materialize
+from pkgfleet.sources.versions import latest_complete, new_version
 
 
 def _catalog(spark: SparkSession, location: str) -> Catalog:
@@ -274,17 +275,28 @@ def load_catalog_counts(spark: SparkSession, location: str) -> DataFrame:
 
 
 def reload_catalog(spark: SparkSession, location: str, target: str | None = None) -> DataFrame:
-    """Writes the seven snapshot tables afresh (replacing an earlier reload) and carries the audit log forward."""
+    """Writes the snapshot tables afresh, carrying the audit log forward, as the newest version below ``target``.
+
+    A reload never overwrites: it adds a new version folder, and ``latest_reload``
+    gives the newest complete one, which replaces earlier reloads for readers.
+    """
     cat = _catalog(spark, location)
-    target = target or join_path(fresh_location(spark, "reload"), "catalog")
+    target = target or fresh_location(spark, "reload")
     if target.rstrip("/") == location.rstrip("/"):
         raise ValueError("a reload must write to a location other than the one it reads")
+    version = new_version(target)
+    # The audit log is written last, so a version is complete once it is there.
     for table in SNAPSHOT_TABLES:
-        write_table(cat.table(table), target, table, mode="overwrite")
-    written = load_catalog(spark, target, feeds=False, register=False)
+        write_table(cat.table(table), version, table)
+    written = load_catalog(spark, version, feeds=False, register=False)
     return table_row_counts(written, SNAPSHOT_TABLES).withColumnRenamed("row_count", "rows_written")
 
 
+def latest_reload(spark: SparkSession, target: str) -> str | None:
+    """Folder of the newest complete reload below ``target``."""
+    return latest_complete(spark, target, "version=", marker="install_audit_log.parquet")
+
+
 def merge_conflict_reports(spark: SparkSession, location: str) -> DataFrame:
     cat = _catalog(spark, location)
     out = fresh_location(spark, "merged_conflicts")

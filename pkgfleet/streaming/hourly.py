@@ -4,8 +4,9 @@ Copies of a request (same ``seq``) are dropped within the watermark, and rows
 older than the watermark are dropped by the aggregation, so a copy can never
 be counted twice. The 73-hour watermark keeps every window open while
 requests up to 73 hours older than the newest one seen may still arrive.
-Each micro-batch writes the windows it changed, tagged with its batch id;
-the current count of a window is its row from the highest batch id.
+Each micro-batch writes the windows it changed, tagged with its batch id, to a
+new attempt folder; the current count of a window is its row from the highest
+batch id.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pkgfleet.functions.text import normalized_op
 from pkgfleet.schema import SCHEMAS
 from pkgfleet.sources.catalog import feed_glob
 from pkgfleet.sources.locations import join_path
+from pkgfleet.sources.versions import children, first_complete, new_version
 
 LATENESS = "73 hours"
 
@@ -46,7 +48,7 @@ def run_hourly_counts(
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.select(
             F.col("window.start").alias("window_start"), "op", "n", F.lit(batch_id).cast("long").alias("batch_id")
-        ).write.mode("overwrite").parquet(join_path(out, "updates", f"batch={batch_id}"))
+        ).write.parquet(new_version(join_path(out, "updates", f"batch={batch_id}"), "attempt="))
 
     query = (
         hourly_counts_stream(spark, source, max_files_per_trigger)
@@ -63,11 +65,12 @@ def run_hourly_counts(
 
 def hourly_counts_result(spark: SparkSession, out: str) -> DataFrame:
     """Current count per (window_start, op): the latest update of each window."""
-    updates_path = join_path(out, "updates")
-    try:
-        updates = spark.read.parquet(updates_path)
-    except Exception:
+    root = join_path(out, "updates")
+    paths = [first_complete(spark, join_path(root, name), "attempt=") for name in children(spark, root, "batch=")]
+    paths = [p for p in paths if p is not None]
+    if not paths:
         return spark.createDataFrame([], "window_start timestamp, op string, n bigint")
+    updates = spark.read.parquet(*paths)
     latest = Window.partitionBy("window_start", "op").orderBy(F.col("batch_id").desc())
     return (
         updates.withColumn("_r", F.row_number().over(latest))

@@ -106,16 +106,19 @@ def test_load_fails_on_missing_or_mistyped_column(spark):
 
 def test_reload_round_trip_and_replace(spark):
     source = data_dir("odd")
-    target = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "catalog")
+    target = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     first = {r["table_name"]: r["rows_written"] for r in jobs.reload_catalog(spark, source, target).collect()}
+    older = jobs.latest_reload(spark, target)
     again = {r["table_name"]: r["rows_written"] for r in jobs.reload_catalog(spark, source, target).collect()}
-    assert first == again
+    newer = jobs.latest_reload(spark, target)
+    assert first == again and newer != older
     original = load_catalog(spark, source)
-    copied = load_catalog(spark, target, feeds=False)
-    for table in ("environment_package", "conflict_pair", "app_user"):
+    copied = load_catalog(spark, newer, feeds=False)
+    for table in ("environment_package", "conflict_pair", "app_user", "install_audit_log"):
         a = sorted(map(tuple, original.table(table).collect()), key=repr)
         b = sorted(map(tuple, copied.table(table).collect()), key=repr)
         assert a == b
+    assert first["install_audit_log"] == original.install_audit_log.count()
     with pytest.raises(ValueError):
         jobs.reload_catalog(spark, source, source)
 
