@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -31,17 +32,18 @@ def _add_chunk(folder, chunks, i):
     pq.write_table(chunks[i], os.path.join(folder, "change_request.parquet", f"part-{i:04d}.parquet"))
 
 
-def test_change_stream_resumes_without_loss_or_repeats(spark):
+@pytest.mark.parametrize("snapshot_every", [2, 8])
+def test_change_stream_resumes_without_loss_or_repeats(spark, snapshot_every):
     folder, chunks = _split_feed(data_dir("sf0.01"), 4)
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _add_chunk(folder, chunks, 0)
     _add_chunk(folder, chunks, 1)
     cat = load_catalog(spark, folder)
-    run_change_stream(spark, cat, folder, out, max_files_per_trigger=1)
+    run_change_stream(spark, cat, folder, out, max_files_per_trigger=1, snapshot_every=snapshot_every)
     first = stream_verdicts(spark, out).count()
     _add_chunk(folder, chunks, 2)
     _add_chunk(folder, chunks, 3)
-    run_change_stream(spark, load_catalog(spark, folder), folder, out, max_files_per_trigger=1)
+    run_change_stream(spark, load_catalog(spark, folder), folder, out, max_files_per_trigger=1, snapshot_every=snapshot_every)
     streamed = stream_verdicts(spark, out)
     rows = {r["seq"]: r["verdict"] for r in streamed.collect()}
     assert streamed.count() == len(rows), "a request got two verdicts"
