@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pkgfleet.functions.counting import distinct_counts
 from pkgfleet.sources.catalog import Catalog
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -42,13 +43,17 @@ def installs_as_of(cat: Catalog, as_of: dt.datetime | str = "2025-01-01 00:00:00
 
 def audit_daily_activity(cat: Catalog) -> DataFrame:
     """Per UTC day and action: audit rows, distinct environments and distinct versions."""
+    rows = cat.install_audit_log.where(F.col("action_timestamp").isNotNull()).withColumn("day", utc_day("action_timestamp"))
+    keys = ["day", "action"]
+    totals = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_rows"))
     return (
-        cat.install_audit_log.where(F.col("action_timestamp").isNotNull())
-        .withColumn("day", utc_day("action_timestamp"))
-        .groupBy("day", "action")
-        .agg(
-            F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("env_id").alias("environments"),
-            F.count_distinct("version_id").alias("versions"),
+        totals.join(distinct_counts(rows, keys, "env_id", "environments"), keys, "left")
+        .join(distinct_counts(rows, keys, "version_id", "versions"), keys, "left")
+        .select(
+            "day",
+            "action",
+            "n_rows",
+            F.coalesce("environments", F.lit(0)).cast("long").alias("environments"),
+            F.coalesce("versions", F.lit(0)).cast("long").alias("versions"),
         )
     )

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pkgfleet.functions.conflicts import partner_pairs
+from pkgfleet.functions.counting import distinct_counts
 from pkgfleet.functions.sequencing import assign_ids
 from pkgfleet.operators.audit import utc_day
 from pkgfleet.sources.catalog import Catalog
@@ -46,9 +47,11 @@ def create_environments(cat: Catalog, requests: DataFrame | None = None) -> Envi
         F.max("env_name").alias("_name_hi"),
         F.max(F.col("version_id").isNull() | F.col("_ver_ok").isNull()).alias("_bad_version"),
         F.count("version_id").alias("_n_versions"),
-        F.count_distinct("version_id").alias("_n_distinct"),
         F.min("requested_at").alias("_first_at"),
     )
+    groups = groups.join(distinct_counts(req, ["txn_id"], "version_id", "_n_distinct"), "txn_id", "left").withColumn(
+        "_n_distinct", F.coalesce("_n_distinct", F.lit(0))
+    )
     pairs = req.where(F.col("version_id").isNotNull()).select("txn_id", "version_id").distinct()
     clashing = (
         pairs.join(partner_pairs(cat.conflict_pair), "version_id")
@@ -113,7 +116,9 @@ def register_versions(cat: Catalog, submissions: DataFrame | None = None) -> Ver
         F.max(F.coalesce(req == F.col("package_id"), F.lit(False))).alias("_self"),
         F.max(req.isNotNull() & F.col("_req_ok").isNull()).alias("_bad_req"),
         F.count(req).alias("_n_req"),
-        F.count_distinct(req).alias("_n_req_distinct"),
+    )
+    groups = groups.join(distinct_counts(sub, ["txn_id"], "required_package_id", "_n_req_distinct"), "txn_id", "left").withColumn(
+        "_n_req_distinct", F.coalesce("_n_req_distinct", F.lit(0))
     )
     inconsistent = (
         (F.col("package_id") != F.col("_pkg_hi"))

@@ -45,6 +45,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pkgfleet.functions.components import connected_components
 from pkgfleet.functions.conflicts import canonical_pairs, partner_pairs
+from pkgfleet.functions.counting import distinct_counts
 from pkgfleet.functions.sequencing import assign_ids
 from pkgfleet.functions.text import normalized_op
 from pkgfleet.sources.catalog import Catalog
@@ -595,17 +596,23 @@ def apply_atomic_installs(cat: Catalog) -> DataFrame:
 
 def outcome_counts(verdicts: DataFrame) -> DataFrame:
     """Number of distinct requests per verdict."""
-    return verdicts.groupBy("verdict").agg(F.count_distinct("seq").alias("n"))
+    return verdicts.groupBy("verdict").agg(F.count(F.lit(1)).alias("n"))
 
 
 def blocked_install_counts(verdicts: DataFrame) -> DataFrame:
     """Per version refused for conflicts: CONFLICT verdicts, their environments, and all INSTALL attempts."""
-    per_version = verdicts.where(F.col("op") == INSTALL).groupBy("version_id").agg(
+    installs = verdicts.where(F.col("op") == INSTALL)
+    per_version = installs.groupBy("version_id").agg(
         F.sum((F.col("verdict") == "CONFLICT").cast("long")).alias("conflicts"),
-        F.count_distinct(F.when(F.col("verdict") == "CONFLICT", F.col("env_id"))).alias("environments"),
         F.count(F.lit(1)).alias("attempts"),
     )
-    return per_version.where(F.col("conflicts") > 0)
+    envs = distinct_counts(installs.where(F.col("verdict") == "CONFLICT"), ["version_id"], "env_id", "environments")
+    return per_version.where(F.col("conflicts") > 0).join(envs, "version_id", "left").select(
+        "version_id",
+        "conflicts",
+        F.coalesce("environments", F.lit(0)).cast("long").alias("environments"),
+        "attempts",
+    )
 
 
 def conflicting_candidates(cat: Catalog) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pkgfleet.functions.conflicts import canonical_pairs
+from pkgfleet.functions.counting import distinct_counts
 from pkgfleet.functions.text import fold, fold_text, like_regex
 from pkgfleet.sources.catalog import Catalog
 
@@ -88,9 +89,7 @@ def versions_by_number(cat: Catalog, version_no: str = "1.0.0") -> DataFrame:
 
 def install_counts(cat: Catalog) -> DataFrame:
     """Distinct installed versions per ``env_id`` of ``environment_package``."""
-    return cat.environment_package.groupBy("env_id").agg(
-        F.count_distinct("version_id").alias("installed_count")
-    )
+    return distinct_counts(cat.environment_package, ["env_id"], "version_id", "installed_count")
 
 
 def oversized_environments(cat: Catalog, threshold: int = 50) -> DataFrame:
@@ -123,10 +122,8 @@ def max_ids(cat: Catalog) -> DataFrame:
 
 def environment_summary(cat: Catalog) -> DataFrame:
     """Install totals per environment name (names merged ignoring case and accents)."""
-    per_env = (
-        cat.environment_package.join(cat.environment.select("env_id"), "env_id", "left_semi")
-        .groupBy("env_id")
-        .agg(F.count_distinct("version_id").alias("n"))
+    per_env = distinct_counts(
+        cat.environment_package.join(cat.environment.select("env_id"), "env_id", "left_semi"), ["env_id"], "version_id", "n"
     )
     names = cat.environment.select("env_id", "env_name", fold_text("env_name").alias("_key"))
     return (
@@ -170,19 +167,22 @@ def package_install_reach(cat: Catalog) -> DataFrame:
     """Per package: environments, active environments, owners and versions holding it."""
     flags = install_flags(cat).join(cat.package_version.select("version_id", "package_id"), "version_id")
     per_env = flags.groupBy("package_id", "env_id").agg(F.max("active").alias("active"))
-    owners = cat.environment.select("env_id", "user_id")
-    env_side = (
-        per_env.join(owners, "env_id", "left")
-        .groupBy("package_id")
-        .agg(
-            F.count(F.lit(1)).alias("environments"),
-            F.sum(F.col("active").cast("long")).alias("active_environments"),
-            F.count_distinct("user_id").alias("users"),
-        )
+    env_side = per_env.groupBy("package_id").agg(
+        F.count(F.lit(1)).alias("environments"),
+        F.sum(F.col("active").cast("long")).alias("active_environments"),
     )
-    versions = flags.groupBy("package_id").agg(F.count_distinct("version_id").alias("versions_installed"))
-    return env_side.join(versions, "package_id").select(
-        "package_id", "environments", "active_environments", "users", "versions_installed"
+    users = distinct_counts(per_env.join(cat.environment.select("env_id", "user_id"), "env_id"), ["package_id"], "user_id", "users")
+    versions = distinct_counts(flags, ["package_id"], "version_id", "versions_installed")
+    return (
+        env_side.join(users, "package_id", "left")
+        .join(versions, "package_id")
+        .select(
+            "package_id",
+            "environments",
+            "active_environments",
+            F.coalesce("users", F.lit(0)).cast("long").alias("users"),
+            "versions_installed",
+        )
     )
 
 
@@ -238,11 +238,7 @@ def versions_in_every_environment(cat: Catalog) -> DataFrame:
     """Relational division: versions installed in every environment of ``environment``."""
     env_ids = cat.environment.select("env_id").distinct()
     total = env_ids.agg(F.count(F.lit(1))).scalar()
-    held = (
-        cat.environment_package.join(env_ids, "env_id", "left_semi")
-        .groupBy("version_id")
-        .agg(F.count_distinct("env_id").alias("_n"))
-    )
+    held = distinct_counts(cat.environment_package.join(env_ids, "env_id", "left_semi"), ["version_id"], "env_id", "_n")
     return (
         cat.package_version.select("version_id")
         .join(held, "version_id", "left")
@@ -315,11 +311,14 @@ def outdated_installs(cat: Catalog) -> DataFrame:
 
 def outdated_by_user(cat: Catalog) -> DataFrame:
     """Per user: outdated installs, and the environments and packages they span."""
-    return _outdated_rows(cat).groupBy("user_id").agg(
-        F.min("username").alias("username"),
-        F.count(F.lit(1)).alias("outdated_installs"),
-        F.count_distinct("env_id").alias("environments"),
-        F.count_distinct("package_id").alias("packages"),
+    rows = _outdated_rows(cat)
+    totals = rows.groupBy("user_id").agg(
+        F.min("username").alias("username"), F.count(F.lit(1)).alias("outdated_installs")
+    )
+    return (
+        totals.join(distinct_counts(rows, ["user_id"], "env_id", "environments"), "user_id")
+        .join(distinct_counts(rows, ["user_id"], "package_id", "packages"), "user_id")
+        .select("user_id", "username", "outdated_installs", "environments", "packages")
     )
 
 
