@@ -458,19 +458,42 @@ def replay_atomic_requests(
 
     Groups apply in order of their lowest ``seq``. In a failed group the first
     failing member keeps its verdict, the others become ROLLED_BACK, and the
-    group changes nothing.
+    group changes nothing. Lone requests on pairs that no group member and no
+    conflicting version touches take the window path; only the rest is folded.
     """
     start_pairs = start_installs.select("env_id", "version_id").distinct()
     classified = classify(requests, environment, package_version)
     env_key = F.coalesce(F.col("env_id"), F.lit(_NONE))
-    tagged = classified.join(conflicts.components, "version_id", "left").withColumn("_ek", env_key).withColumn(
+    capable = conflicts.partners.select("version_id", F.lit(True).alias("_capable"))
+    sized = classified.withColumn("_ek", env_key).join(capable, "version_id", "left")
+    groups = (
+        sized.where(F.col("txn_id").isNotNull())
+        .groupBy("txn_id", "_ek")
+        .agg(F.min("seq").alias("_g"), F.count(F.lit(1)).alias("_members"))
+    )
+    sized = materialize(
+        sized.join(groups, ["txn_id", "_ek"], "left")
+        .withColumn("_grp", F.coalesce("_g", "seq"))
+        .withColumn("_multi", F.coalesce(F.col("_members") > 1, F.lit(False)))
+    )
+    # A pair touched only by lone requests on versions without conflict partners
+    # is read by no other request, so its requests need no fold.
+    complex_pairs = (
+        sized.where(F.col("_multi") | F.col("_capable").isNotNull())
+        .select("env_id", "version_id")
+        .distinct()
+        .withColumn("_complex", F.lit(True))
+    )
+    routed = sized.join(complex_pairs, ["env_id", "version_id"], "left")
+    lone = ~F.col("_multi")
+    stateless = routed.where(lone & F.col("pre_verdict").isNotNull()).withColumn("verdict", F.col("pre_verdict"))
+    simple = routed.where(lone & F.col("pre_verdict").isNull() & F.col("_complex").isNull())
+    folded_in = routed.where(~lone | (F.col("pre_verdict").isNull() & F.col("_complex").isNotNull()))
+    tagged = folded_in.drop("_capable", "_complex").join(conflicts.components, "version_id", "left").withColumn(
         "_node", F.struct(F.col("_ek").alias("e"), F.coalesce("comp", "version_id", F.lit(_NONE)).alias("c"))
     )
-    grouped = tagged.where(F.col("txn_id").isNotNull())
-    leaders = grouped.groupBy("txn_id", "_ek").agg(F.min("seq").alias("_g"), F.min("_node").alias("_lead"))
-    tagged = materialize(
-        tagged.join(leaders, ["txn_id", "_ek"], "left").withColumn("_grp", F.coalesce("_g", "seq"))
-    )
+    leaders = tagged.where(F.col("_multi")).groupBy("txn_id", "_ek").agg(F.min("_node").alias("_lead"))
+    tagged = materialize(tagged.join(leaders, ["txn_id", "_ek"], "left"))
     edges = tagged.where(F.col("_lead").isNotNull() & (F.col("_node") != F.col("_lead"))).select(
         F.col("_node").alias("src"), F.col("_lead").alias("dst")
     )
@@ -511,9 +534,12 @@ def replay_atomic_requests(
             F.lit(None).cast("array<bigint>").alias("partners"),
         )
     )
-    return keyed.select("seq", "ts", "env_id", "version_id", "op", "txn_id").join(
-        _fold(fold_rows, atomic=True), "seq"
-    ).select(_OUT_COLS)
+    folded = keyed.select("seq", "ts", "env_id", "version_id", "op", "txn_id").join(_fold(fold_rows, atomic=True), "seq")
+    return (
+        stateless.select(_OUT_COLS)
+        .unionByName(_window_verdicts(simple, start_pairs).select(_OUT_COLS))
+        .unionByName(folded.select(_OUT_COLS))
+    )
 
 
 def next_installs(start: DataFrame, verdicts: DataFrame) -> DataFrame:
