@@ -641,6 +641,19 @@ def blocked_install_counts(verdicts: DataFrame) -> DataFrame:
     )
 
 
+def conflict_components(cat: Catalog) -> DataFrame:
+    """Connected components of the conflict graph: ``version_id, component_id, component_size``.
+
+    Two versions share a component when a chain of stored conflicts links them;
+    ordered installs in one environment can only influence each other within a
+    component. ``component_id`` is the smallest version id of the component.
+    Versions without any conflict are absent.
+    """
+    comps = ConflictIndex.build(cat.conflict_pair).components
+    sizes = comps.groupBy("comp").agg(F.count(F.lit(1)).alias("component_size"))
+    return comps.join(sizes, "comp").select("version_id", F.col("comp").alias("component_id"), "component_size")
+
+
 def conflicting_candidates(cat: Catalog) -> DataFrame:
     """Dry run of the conflict check against the stored snapshot; candidates are not compared with each other."""
     from pkgfleet.functions.conflicts import partner_pairs

@@ -158,6 +158,10 @@ def audit_daily_activity(spark: SparkSession, location: str) -> DataFrame:
     return audit_ops.audit_daily_activity(_catalog(spark, location))
 
 
+def conflict_components(spark: SparkSession, location: str) -> DataFrame:
+    return replay.conflict_components(_catalog(spark, location))
+
+
 def conflicting_candidates(spark: SparkSession, location: str) -> DataFrame:
     return replay.conflicting_candidates(_catalog(spark, location))
 

@@ -128,3 +128,27 @@ def test_validate_catalog_counts_and_writes(spark):
     assert rows
     assert all(n > 0 for n in rows.values())
     assert ("conflict_pair", "PAIR_ORDER") in rows
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_conflict_components_match_union_find(spark, folder):
+    location = data_dir(folder)
+    parent = {}
+
+    def find(x):
+        while parent.setdefault(x, x) != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+
+    for r in pq.read_table(os.path.join(location, "conflict_pair.parquet")).to_pylist():
+        a, b = r["version_id_1"], r["version_id_2"]
+        if a is not None and b is not None and a != b:
+            ra, rb = find(a), find(b)
+            parent[max(ra, rb)] = min(ra, rb)
+    members = defaultdict(list)
+    for v in list(parent):
+        members[find(v)].append(v)
+    want = {v: (min(vs), len(vs)) for vs in members.values() for v in vs}
+    got = {r[0]: (r[1], r[2]) for r in jobs.conflict_components(spark, location).collect()}
+    assert got == want
