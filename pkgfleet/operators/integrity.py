@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pkgfleet.functions.text import fold_text, id_text
@@ -166,17 +166,25 @@ def flagged_rows(cat: Catalog, table: str) -> DataFrame:
     """The stored rows of ``table`` with ``_rules``: every rule each row breaks (empty when clean)."""
     df = _orphan_flags(cat, table)
     rule_cols: list[F.Column] = []
-    # Duplicate keys: the row's primary key or a unique text value is shared with another row.
+    # Duplicate keys: the row's primary key or a unique text value is shared with
+    # another row. Only keys held twice are joined back; nulls never match.
     pk = PRIMARY_KEYS[table]
     pk_ok = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in pk])
-    df = df.withColumn("_pk_n", F.when(pk_ok, F.count(F.lit(1)).over(Window.partitionBy(*pk))))
-    dup = F.coalesce(F.col("_pk_n") > 1, F.lit(False))
+    dup_pk = (
+        df.where(pk_ok).groupBy(*pk).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+        .select(*pk, F.lit(True).alias("_dup_pk"))
+    )
+    df = df.join(dup_pk, list(pk), "left")
+    dup = F.col("_dup_pk").isNotNull()
     for i, col in enumerate(UNIQUE_TEXT.get(table, ())):
-        df = df.withColumn(f"_uk{i}", fold_text(col))
-        df = df.withColumn(
-            f"_uk{i}_n", F.when(F.col(col).isNotNull(), F.count(F.lit(1)).over(Window.partitionBy(f"_uk{i}")))
+        key = f"_uk{i}"
+        df = df.withColumn(key, fold_text(col))
+        dup_text = (
+            df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1)
+            .select(key, F.lit(True).alias(f"_dup{i}"))
         )
-        dup = dup | F.coalesce(F.col(f"_uk{i}_n") > 1, F.lit(False))
+        df = df.join(dup_text, key, "left")
+        dup = dup | F.col(f"_dup{i}").isNotNull()
     rule_cols.append(F.when(dup, F.lit("DUPLICATE_KEY")))
     for rule in ("NOT_NULL", "TOO_LONG", "PAIR_ORDER"):
         conds = [cond for _, r, cond in _column_rules(table) if r == rule]
