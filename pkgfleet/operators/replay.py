@@ -31,9 +31,12 @@ How the replay runs without any environment becoming one sequential task:
   installed set; an environment that stopped changing is already final.
 
 Atomic groups (requests sharing ``env_id`` and ``txn_id``) succeed or fail as a
-whole, which couples otherwise independent requests. They are folded per key,
-where keys are connected components of the graph linking versions in
-conflict and the members of each group, within one environment.
+whole, which couples otherwise independent requests. Lone requests on pairs
+that no group and no conflicting version touches take the window path. The
+rest is keyed by connected components of the graph linking versions in
+conflict and the members of each group, within one environment. Keys below
+``HOT_ENV_REQUESTS`` requests are folded; hot keys are solved by the same kind
+of fixed point, over units (a group, or a lone request) instead of requests.
 """
 
 from __future__ import annotations
@@ -453,6 +456,8 @@ def replay_atomic_requests(
     environment: DataFrame,
     package_version: DataFrame,
     conflicts: ConflictIndex,
+    hot_key_requests: int = HOT_ENV_REQUESTS,
+    max_rounds: int = MAX_FIXPOINT_ROUNDS,
 ) -> DataFrame:
     """As ``replay_requests``, but requests sharing ``(env_id, txn_id)`` succeed or fail together.
 
@@ -502,6 +507,16 @@ def replay_atomic_requests(
         "_key", F.coalesce("component", "_node")
     )
     keyed = materialize(keyed)
+    routed_rows = keyed.select("seq", "ts", "env_id", "version_id", "op", "txn_id")
+    solved_hot = None
+    hot = materialize(
+        keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= hot_key_requests).select("_key")
+    )
+    if not hot.isEmpty():
+        hot_rows = materialize(keyed.join(hot, "_key", "left_semi"))
+        solved_hot, unsettled = _atomic_fixed_point(hot_rows, start_pairs, conflicts, max_rounds)
+        cold = keyed.join(hot, "_key", "left_anti")
+        keyed = cold if unsettled is None else cold.unionByName(hot_rows.join(unsettled, "_key", "left_semi"))
     seed_nodes = start_pairs.join(conflicts.components, "version_id", "left").select(
         "version_id",
         F.struct(F.col("env_id").alias("e"), F.coalesce("comp", "version_id").alias("c")).alias("_node"),
@@ -534,7 +549,10 @@ def replay_atomic_requests(
             F.lit(None).cast("array<bigint>").alias("partners"),
         )
     )
-    folded = keyed.select("seq", "ts", "env_id", "version_id", "op", "txn_id").join(_fold(fold_rows, atomic=True), "seq")
+    solved = _fold(fold_rows, atomic=True)
+    if solved_hot is not None:
+        solved = solved.unionByName(solved_hot)
+    folded = routed_rows.join(solved, "seq")
     return (
         stateless.select(_OUT_COLS)
         .unionByName(_window_verdicts(simple, start_pairs).select(_OUT_COLS))
@@ -542,6 +560,125 @@ def replay_atomic_requests(
     )
 
 
+def _atomic_fixed_point(
+    rows: DataFrame, start_pairs: DataFrame, conflicts: ConflictIndex, max_rounds: int
+) -> tuple[DataFrame, DataFrame | None]:
+    """All-or-nothing verdicts for the requests of hot keys, as a fixed point over units.
+
+    A unit is an atomic group, or a lone request; units apply in order of their
+    lowest ``seq``. Given a guess of the committed units, a member sees each
+    version as the last earlier member of its own unit left it, else as the
+    committed units before its unit left it. A unit commits when all its
+    members would succeed. Each unit depends only on earlier ones, so the true
+    committed set is the unique fixed point; rounds repeat until it stops
+    changing. Returns ``(seq, verdict)`` for settled keys and the keys still
+    changing after ``max_rounds`` (None when all settled).
+    """
+    stateful = rows.where(F.col("pre_verdict").isNull())
+    install = F.col("op") == INSTALL
+    # What each member looks at: its own pair, and the pairs of its conflict partners.
+    targets = materialize(
+        stateful.select(
+            F.col("_ek").alias("e"), F.col("version_id").alias("x"), "_grp", F.col("seq").alias("_probe"),
+            F.lit(False).alias("_partner"),
+        ).unionByName(
+            stateful.where(install)
+            .join(conflicts.pairs, "version_id")
+            .select(
+                F.col("_ek").alias("e"), F.col("partner_id").alias("x"), "_grp", F.col("seq").alias("_probe"),
+                F.lit(True).alias("_partner"),
+            )
+        )
+    )
+    events = stateful.select(
+        F.col("_ek").alias("e"), F.col("version_id").alias("x"), "_grp", "seq", install.alias("_state")
+    )
+    # Views inside a unit do not depend on the guess: earlier members of the same unit.
+    local_w = Window.partitionBy("e", "x", "_grp").orderBy("_s", "_k").rowsBetween(Window.unboundedPreceding, 0)
+    local = materialize(
+        events.select("e", "x", "_grp", F.col("seq").alias("_s"), F.lit(1).alias("_k"), "_state",
+                      F.lit(None).cast("long").alias("_probe"), F.lit(None).cast("boolean").alias("_partner"))
+        .unionByName(targets.select("e", "x", "_grp", F.col("_probe").alias("_s"), F.lit(0).alias("_k"),
+                                    F.lit(None).cast("boolean").alias("_state"), "_probe", "_partner"))
+        .withColumn("_local", F.last("_state", ignorenulls=True).over(local_w))
+        .where(F.col("_probe").isNotNull())
+        .select("_probe", "x", "_partner", "_local")
+    )
+    envs = rows.select(F.col("_ek").alias("e")).distinct()
+    start = start_pairs.select(F.col("env_id").alias("e"), F.col("version_id").alias("x")).join(envs, "e", "left_semi")
+    start = materialize(
+        start.select("e", "x", F.lit(_NONE).alias("_g"), F.lit(_NONE).alias("_s"), F.lit(True).alias("_state"),
+                     F.lit(None).cast("long").alias("_probe"), F.lit(None).cast("boolean").alias("_partner"))
+    )
+    units = rows.select("_grp", "_key").distinct()
+    failed_early = rows.where(F.col("pre_verdict").isNotNull()).select("_grp").distinct()
+    committed = materialize(units.join(failed_early, "_grp", "left_anti").select("_grp"))
+    global_w = Window.partitionBy("e", "x").orderBy("_g", "_s").rowsBetween(Window.unboundedPreceding, 0)
+
+    def tentative(committed: DataFrame) -> DataFrame:
+        timeline = (
+            events.join(committed, "_grp", "left_semi")
+            .select("e", "x", F.col("_grp").alias("_g"), F.col("seq").alias("_s"), "_state",
+                    F.lit(None).cast("long").alias("_probe"), F.lit(None).cast("boolean").alias("_partner"))
+            .unionByName(start)
+            .unionByName(targets.select("e", "x", F.col("_grp").alias("_g"), F.lit(_NONE).alias("_s"),
+                                        F.lit(None).cast("boolean").alias("_state"), "_probe", "_partner"))
+        )
+        seen = (
+            timeline.withColumn("_global", F.last("_state", ignorenulls=True).over(global_w))
+            .where(F.col("_probe").isNotNull())
+            .select("_probe", "x", "_partner", "_global")
+            .join(local, ["_probe", "x", "_partner"])
+            .withColumn("_view", F.coalesce("_local", "_global", F.lit(False)))
+            .groupBy("_probe")
+            .agg(
+                F.max(F.when(F.col("_partner"), F.col("_view"))).alias("_any_partner"),
+                F.max(F.when(~F.col("_partner"), F.col("_view"))).alias("_self"),
+            )
+        )
+        verdict = (
+            F.when(F.col("pre_verdict").isNotNull(), F.col("pre_verdict"))
+            .when(install & F.coalesce("_any_partner", F.lit(False)), F.lit("CONFLICT"))
+            .when(install & F.coalesce("_self", F.lit(False)), F.lit("DUPLICATE"))
+            .when(install, F.lit("INSTALLED"))
+            .when(F.coalesce("_self", F.lit(False)), F.lit("REMOVED"))
+            .otherwise(F.lit("NOT_INSTALLED"))
+        )
+        return rows.join(seen, rows.seq == seen._probe, "left").select("seq", "_grp", "_key", verdict.alias("_tentative"))
+
+    unsettled = None
+    for _ in range(max_rounds):
+        members = materialize(tentative(committed))
+        nxt = materialize(
+            members.groupBy("_grp").agg(F.min(F.col("_tentative").isin(*EFFECTIVE)).alias("_ok")).where("_ok").select("_grp")
+        )
+        changed = materialize(
+            nxt.join(committed, "_grp", "left_anti").unionByName(committed.join(nxt, "_grp", "left_anti"))
+            .join(units, "_grp").select("_key").distinct()
+        )
+        committed = nxt
+        if changed.isEmpty():
+            unsettled = None
+            break
+        unsettled = changed
+    members = materialize(tentative(committed))
+    first_fail = members.where(~F.col("_tentative").isin(*EFFECTIVE)).groupBy("_grp").agg(F.min("seq").alias("_first"))
+    verdicts = (
+        members.join(committed.withColumn("_committed", F.lit(True)), "_grp", "left")
+        .join(first_fail, "_grp", "left")
+        .select(
+            "seq",
+            "_key",
+            F.when(F.col("_committed").isNotNull() | (F.col("seq") == F.col("_first")), F.col("_tentative"))
+            .otherwise(F.lit("ROLLED_BACK"))
+            .alias("verdict"),
+        )
+    )
+    if unsettled is not None:
+        verdicts = verdicts.join(unsettled, "_key", "left_anti")
+    return verdicts.select("seq", "verdict"), unsettled
+
+
 def next_installs(start: DataFrame, verdicts: DataFrame) -> DataFrame:
     """The install table after the replay: kept starting pairs plus pairs it installed.
 
