@@ -285,3 +285,36 @@ def test_audit_history(spark):
     assert present == [(1, 6)]
     daily = {(r["day"], r["action"]): r["n_rows"] for r in audit.audit_daily_activity(cat).collect()}
     assert daily[(dt.date(2024, 7, 1), "INSTALLED")] == 2 and len(daily) == 4
+
+
+def test_order_matters_in_the_fixed_point(spark):
+    conflicts = [(1, 2, "a"), (9, 10, "b"), (3, 6, "c"), (6, 8, "d")]
+    cat = catalog(spark, change_request=requests((3, 3), (3, 6), (3, 8), (3, 6)), conflict_pair=conflicts)
+    verdicts_df = replay.replay_requests(
+        replay.distinct_requests(cat.change_request),
+        cat.environment_package,
+        cat.environment,
+        cat.package_version,
+        replay.ConflictIndex.build(cat.conflict_pair),
+        hot_env_requests=1,
+    )
+    assert verdicts(verdicts_df) == ["INSTALLED", "CONFLICT", "INSTALLED", "CONFLICT"]
+
+
+def test_fixed_point_rounds_run_without_python(spark):
+    cat = catalog(spark, change_request=requests((3, 3), (3, 6), (3, 8)))
+    index = replay.ConflictIndex.build(cat.conflict_pair)
+    events = replay.distinct_requests(cat.change_request).select(
+        "seq", "env_id", "version_id", (replay.F.col("op") == "INSTALL").alias("_install")
+    )
+    start = cat.environment_package.select(
+        "env_id", "version_id", replay.F.lit(0).cast("long").alias("_pos"), replay.F.lit(True).alias("_state"),
+        replay.F.lit(None).cast("long").alias("_probe"),
+    )
+    probes = events.join(index.pairs, "version_id").select(
+        "env_id", replay.F.col("partner_id").alias("version_id"), replay.F.col("seq").alias("_pos"),
+        replay.F.lit(None).cast("boolean").alias("_state"), replay.F.col("seq").alias("_probe"),
+    )
+    round_plan = replay._refusals(events, start, probes, events.limit(0).select("seq", "env_id"))
+    plan = round_plan._jdf.queryExecution().executedPlan().toString()
+    assert "Python" not in plan and "MapInPandas" not in plan
