@@ -29,13 +29,3 @@ def partner_pairs(conflict_pair: DataFrame) -> DataFrame:
     ).unionByName(
         pairs.select(F.col("version_hi").alias("version_id"), F.col("version_lo").alias("partner_id"))
     )
-
-
-def partner_lists(conflict_pair: DataFrame) -> DataFrame:
-    """``(version_id, partners)``: the conflict partners of each version, as an array.
-
-    One array per version; its size is the version's conflict degree.
-    """
-    return partner_pairs(conflict_pair).groupBy("version_id").agg(
-        F.sort_array(F.collect_list("partner_id")).alias("partners")
-    )

@@ -167,7 +167,3 @@ ID_COLUMNS: dict[str, str] = {
     "environment": "env_id",
     "install_audit_log": "audit_id",
 }
-
-# Verdicts of the ordered install/removal replay.
-INSTALL_VERDICTS = ("UNKNOWN_ENV", "UNKNOWN_VERSION", "CONFLICT", "DUPLICATE", "INSTALLED")
-REMOVE_VERDICTS = ("REMOVED", "NOT_INSTALLED")

@@ -144,7 +144,3 @@ def write_table(df: DataFrame, location: str, name: str, fmt: str = "parquet", m
     path = table_path(location, name, fmt)
     df.write.mode(mode).format(fmt).save(path)
     return path
-
-
-def empty_like(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[name])
