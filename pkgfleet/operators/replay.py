@@ -33,8 +33,8 @@ How the replay runs without any environment becoming one sequential task:
 Atomic groups (requests sharing ``env_id`` and ``txn_id``) succeed or fail as a
 whole, which couples otherwise independent requests. Lone requests on pairs
 that no group and no conflicting version touches take the window path. The
-rest is keyed by connected components of the graph linking versions in
-conflict and the members of each group, within one environment. Keys below
+rest is keyed by connected components of the graph that links, within one
+environment, the members of each group and the versions in conflict there. Keys below
 ``HOT_ENV_REQUESTS`` requests are folded; hot keys are solved by the same kind
 of fixed point, over units (a group, or a lone request) instead of requests.
 """
@@ -494,15 +494,29 @@ def replay_atomic_requests(
     stateless = routed.where(lone & F.col("pre_verdict").isNotNull()).withColumn("verdict", F.col("pre_verdict"))
     simple = routed.where(lone & F.col("pre_verdict").isNull() & F.col("_complex").isNull())
     folded_in = routed.where(~lone | (F.col("pre_verdict").isNull() & F.col("_complex").isNotNull()))
-    tagged = folded_in.drop("_capable", "_complex").join(conflicts.components, "version_id", "left").withColumn(
-        "_node", F.struct(F.col("_ek").alias("e"), F.coalesce("comp", "version_id", F.lit(_NONE)).alias("c"))
+    tagged = folded_in.drop("_capable", "_complex").withColumn(
+        "_node", F.struct(F.col("_ek").alias("e"), F.coalesce("version_id", F.lit(_NONE)).alias("c"))
     )
     leaders = tagged.where(F.col("_multi")).groupBy("txn_id", "_ek").agg(F.min("_node").alias("_lead"))
     tagged = materialize(tagged.join(leaders, ["txn_id", "_ek"], "left"))
-    edges = tagged.where(F.col("_lead").isNotNull() & (F.col("_node") != F.col("_lead"))).select(
+    # Keys link (environment, version) nodes: members of one group, and versions in
+    # conflict that are requested or installed in the same environment.
+    group_links = tagged.where(F.col("_lead").isNotNull() & (F.col("_node") != F.col("_lead"))).select(
         F.col("_node").alias("src"), F.col("_lead").alias("dst")
     )
-    merged = connected_components(edges)
+    requested = tagged.where(F.col("version_id").isNotNull()).select(F.col("_ek").alias("e"), F.col("version_id").alias("v"))
+    relevant = requested.unionByName(
+        start_pairs.join(requested.select(F.col("e").alias("env_id")).distinct(), "env_id", "left_semi").select(
+            F.col("env_id").alias("e"), F.col("version_id").alias("v")
+        )
+    ).distinct()
+    conflict_links = (
+        requested.distinct()
+        .join(conflicts.pairs.select(F.col("version_id").alias("v"), F.col("partner_id").alias("u")), "v")
+        .join(relevant.select("e", F.col("v").alias("u")), ["e", "u"], "left_semi")
+        .select(F.struct(F.col("e"), F.col("v").alias("c")).alias("src"), F.struct(F.col("e"), F.col("u").alias("c")).alias("dst"))
+    )
+    merged = connected_components(group_links.unionByName(conflict_links))
     keyed = tagged.join(merged.withColumnRenamed("node", "_node"), "_node", "left").withColumn(
         "_key", F.coalesce("component", "_node")
     )
@@ -517,9 +531,8 @@ def replay_atomic_requests(
         solved_hot, unsettled = _atomic_fixed_point(hot_rows, start_pairs, conflicts, max_rounds)
         cold = keyed.join(hot, "_key", "left_anti")
         keyed = cold if unsettled is None else cold.unionByName(hot_rows.join(unsettled, "_key", "left_semi"))
-    seed_nodes = start_pairs.join(conflicts.components, "version_id", "left").select(
-        "version_id",
-        F.struct(F.col("env_id").alias("e"), F.coalesce("comp", "version_id").alias("c")).alias("_node"),
+    seed_nodes = start_pairs.select(
+        "version_id", F.struct(F.col("env_id").alias("e"), F.col("version_id").alias("c")).alias("_node")
     )
     seeds = (
         seed_nodes.join(merged.withColumnRenamed("node", "_node"), "_node", "left")
