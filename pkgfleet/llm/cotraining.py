@@ -81,7 +81,7 @@ def co_train(
     rounds: int = 3,
     most_labels: int = 3000,
     most_pool: int = 3000,
-    threshold: float = 0.5,
+    threshold: float = 0.4,
 ) -> DataFrame:
     """``docs`` plus ``text_score``, ``meta_score``, ``score`` (probabilities) and ``kept``.
 

@@ -8,21 +8,31 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pkgfleet.llm.bpe import encode_and_decode
 from pkgfleet.llm.cotraining import co_train
+from pkgfleet.llm.hilbert import hilbert_shards
 from pkgfleet.llm.jaccard import ngram_jaccard_join
+from pkgfleet.llm.mixing import plan_mix
 from pkgfleet.llm.quality import COUNTS, judge_quality
 from pkgfleet.llm.radix import exact_duplicates, folded
 from pkgfleet.llm.substrings import drop_repeated_passages
+from pkgfleet.llm.warc import read_pages, write_archive
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def repeating_weights(docs: DataFrame) -> DataFrame:
+    """Weights 3, 1, 2, repeating, for the sources in alphabetical order."""
+    place = F.row_number().over(Window.orderBy(F.col("source").asc_nulls_last())) % 3
+    weight = F.when(place == 1, 3).when(place == 2, 1).otherwise(2)
+    return docs.select("source").distinct().select("source", weight.alias("weight"))  # one row for each source
+
+
 def _sha256(text: Column) -> Column:
     return F.sha2(F.coalesce(text, F.lit("")).cast("binary"), 256)
 
@@ -69,3 +79,26 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return coded.select(
         "doc_id", "n_tokens", F.sha2("tokens", 256).alias("ids_sha256"), _sha256(F.col("decoded")).alias("decoded_sha256")
     )
+
+
+def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """40 shards of equal row counts, each close in language, source and length."""
+    docs = _table(spark, folder, "documents")
+    text = F.coalesce("text", F.lit("")).cast("binary")
+    facts = docs.withColumns({"size": (F.octet_length(text) + 16).cast("long"), "text_crc32": F.crc32(text)}).drop("text")
+    return hilbert_shards(facts, 40).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"), "curve"
+    )
+
+
+def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix takes that gives every source its weight."""
+    docs = _table(spark, folder, "documents")
+    plan = plan_mix(docs.select("doc_id", "text", "source"), repeating_weights(docs))
+    return plan.select("doc_id", "size", "source_size", "target", (F.col("size") * F.size("shards")).alias("taken"), "shards")
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What the archives say of each page after writing all pages and reading them back through the index."""
+    pages = _table(spark, folder, "pages").select("page_id", "url", "html")
+    return read_pages(write_archive(pages), pages).drop("payload")
