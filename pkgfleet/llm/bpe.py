@@ -24,6 +24,7 @@ from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
 from itertools import islice
 
+import ahocorasick
 import numpy as np
 import pyarrow as pa
 import regex
@@ -32,7 +33,7 @@ from pyspark.sql import DataFrame
 from pkgfleet.llm.storage import with_fields
 
 #: Words and token pairs that a task remembers.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 19
 _ROWS_PER_BATCH = 512
 _IDS_PER_PIECE = 4096
 _GPT_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -54,6 +55,10 @@ class Merges:
         for pair in map(tuple, merges):
             self.rank.setdefault(pair, len(self.rank))
         self.lookahead = max((self.length(a) + self.length(b) for a, b in self.rank), default=1)
+        self.tokens = ahocorasick.Automaton()
+        for token in vocab:
+            self.tokens.add_word(token, token)
+        self.tokens.make_automaton()
         self.may_follow = lru_cache(REMEMBERED)(self._may_follow)
         self.last_merge = lru_cache(None)(self._last_merge)
         self.edge = lru_cache(None)(self._edge)
@@ -111,19 +116,18 @@ class Transducer:
 
     def _read(self, symbols: str, tail: str = "") -> None:
         """Find the token that ends at each further symbol; ``tail`` marks the end of a word."""
-        vocab, follows, reach = self.merges.vocab, self.merges.may_follow, self.merges.lookahead
-        end, ending = len(self.seen), self.ending
-        seen = self.seen = self.seen + symbols
-        for end in range(end + 1, len(seen) + 1):
-            found = None
-            for start in range(end - reach if end > reach else 0, end):
-                token = seen[start:end] + tail if tail else seen[start:end]
-                if token in vocab:
-                    before = ending[start]
-                    if before is not None and follows(before, token):
-                        found = token
-                        break
-            ending.append(found)
+        follows, ending, old = self.merges.may_follow, self.ending, len(self.seen)
+        self.seen += symbols
+        ending.extend([None] * len(symbols))
+        text, extra = self.seen + tail, len(tail)
+        for last, token in self.merges.tokens.iter(text, max(0, old + 1 - self.merges.lookahead)):
+            end = last + 1 - extra
+            # The last symbol of a word is one with its mark, so only marked tokens end there.
+            if end > old and ending[end] is None and (not extra or end == len(self.seen) and token.endswith(tail)):
+                start = last + 1 - len(token)
+                before = ending[start]
+                if before is not None and follows(before, token):
+                    ending[end] = token
 
     def _take(self, end: int) -> list[str]:
         """The chain of tokens that ends at a position."""
