@@ -134,10 +134,10 @@ def _enough(common: Column, n1: Column, n2: Column, percent: int) -> Column:
     return (100 + percent) * common.cast("long") >= percent * (n1.cast("long") + n2)
 
 
-def _may_link(percent: int) -> Column:
+def _may_link(x: str, y: str, percent: int) -> Column:
     """By sizes, and by what can still follow a shared shingle at both positions."""
-    follow = F.least(F.col("x.n") - F.col("x.pos"), F.col("y.n") - F.col("y.pos"))
-    return _enough(follow, F.col("x.n"), F.col("y.n"), percent)
+    n1, n2 = F.col(f"{x}.n"), F.col(f"{y}.n")
+    return _enough(F.least(n1 - F.col(f"{x}.pos"), n2 - F.col(f"{y}.pos")), n1, n2, percent)
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -155,7 +155,7 @@ def _components(links: DataFrame, node: str, component: str) -> DataFrame:
 
 
 def ngram_jaccard_join(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80, most_cells: int = 1 << 24
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80, most_cells: int = 1 << 22
 ) -> JaccardJoin:
     """Link texts whose sets of ``size``-word shingles have a Jaccard similarity of at least ``percent`` / 100.
 
@@ -174,40 +174,47 @@ def ngram_jaccard_join(
         .withColumn("node", F.monotonically_increasing_id()),
         "classes",
     )
-    prefixes = classes.select("node", "n", F.posexplode("prefix").alias("pos", "shingle"))
-    pivots = stored(
-        prefixes.groupBy("shingle")
-        .agg(F.count(F.lit(1)).alias("holders"), F.min(F.struct("pos", "node")).alias("pivot"))
-        .where("holders > 1")
-        .select("shingle", F.col("pivot.node").alias("pivot")),
-        "pivots",
-    )
-    held = prefixes.join(pivots, "shingle")
+    prefixes = classes.select("node", "n", F.size("prefix").alias("reach"), F.posexplode("prefix").alias("pos", "shingle"))
+    # Most shingles are held once: only their counts are shuffled, and only the others keep their holders.
+    shared = stored(prefixes.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1").select("shingle"), "shared")
+    held = stored(prefixes.join(shared, "shingle"), "holders")
     # Equal sizes and equal shared prefixes: one group, headed by its smallest node.
     by_node = stored(
-        held.groupBy("node", "n").agg(F.sort_array(F.collect_list(F.struct("pos", "shingle", "pivot"))).alias("prefix")), "prefixes"
+        held.groupBy("node", "n").agg(
+            (F.first("reach") - F.count(F.lit(1))).alias("rare"), F.sort_array(F.collect_list(F.struct("pos", "shingle"))).alias("prefix")
+        ),
+        "prefixes",
     )
     heads = by_node.groupBy("n", "prefix").agg(F.min("node").alias("head"))
     grouped = stored(by_node.join(heads, ["n", "prefix"]).select("node", "head"), "groups")
-    groups = by_node.join(grouped.where("node = head"), "node").select("head", "n", F.inline("prefix"))
-    sets = stored(_sets(texts, classes.join(by_node.select("node"), "node").select("node", "_id", "digest"), size), "shingle-sets")
-
-    first = grouped.where("node != head").select(F.col("node").alias("src"), F.col("head").alias("dst"))
-    second = groups.where("head != pivot").select(F.col("head").alias("src"), F.col("pivot").alias("dst")).distinct()
-    near = stored(_verified(first.union(second).distinct(), sets, percent), "links")
+    groups = by_node.join(grouped.where("node = head"), "node").select("head", "n", "rare", F.inline("prefix"))
+    # A document's pivots are the same one for most of its shingles: the least altered of its near copies.
+    pivots = groups.groupBy("shingle").agg(F.min(F.struct("rare", "head", "n", "pos")).alias("pivot"))
+    groups = stored(groups.drop("rare").join(pivots, "shingle"), "group-prefixes")
+    ids = classes.select("node", "_id", "digest")
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        nodes = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+        sets = stored(_sets(texts, stored(ids.join(nodes, "node"), "compared"), size), "shingle-sets")
+        return stored(_verified(pairs, sets, percent), "links")
+
+    within = grouped.where("node != head").select(F.col("node").alias("src"), F.col("head").alias("dst"))
+    across = groups.alias("x").where((F.col("x.head") != F.col("pivot.head")) & _may_link("x", "pivot", percent))
+    across = across.select(F.col("head").alias("src"), F.col("pivot.head").alias("dst"))
+    near = verified(stored(within.union(across).distinct(), "near-pairs"))
 
     label = stored(
         grouped.join(_components(near, "node", "part"), "node", "left").withColumn("part", F.coalesce("part", "node")), "parts"
     )
     # Members of one group in one component act as one; most of a shingle's holders are in its main component.
-    cells = groups.join(label.select("head", "part").distinct(), "head").select("shingle", "pos", "n", "head", "part")
+    cells = groups.drop("pivot").join(label.select("head", "part").distinct(), "head").select("shingle", "pos", "n", "head", "part")
     counts = cells.groupBy("shingle", "part").agg(F.count(F.lit(1)).alias("size"))
     main = counts.groupBy("shingle").agg(F.max_by("part", F.struct("size", "part")).alias("main"), F.count(F.lit(1)).alias("parts"))
     split = stored(cells.join(main.where("parts > 1"), "shingle"), "split-prefixes")
     group_pairs = (
         split.where("part != main")
         .alias("x")
-        .join(split.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") != F.col("y.part")) & _may_link(percent))
+        .join(split.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") != F.col("y.part")) & _may_link("x", "y", percent))
         .select(
             F.col("x.head").alias("head1"), F.col("x.part").alias("part1"), F.col("y.head").alias("head2"), F.col("y.part").alias("part2")
         )
@@ -219,22 +226,21 @@ def ngram_jaccard_join(
         .select(F.least("n1", "n2").alias("src"), F.greatest("n1", "n2").alias("dst"))
         .distinct()
     )
-    far = stored(_verified(expanded, sets, percent), "links")
-
-    links = near.union(far)
+    expanded = stored(expanded, "far-pairs")
+    links = near if expanded.isEmpty() else near.union(verified(expanded))
     joined = _components(links, "node", "component")
     placed = classes.select("digest", "node", "_id").join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
     names = placed.groupBy("component").agg(F.min("_id").alias("name"))
     named = placed.join(names, "component").select("digest", "name")
     members = signed.select("_id", "n", "digest").join(named, "digest", "left")
-    ids = classes.select("node", given_id("_id").alias("id"))
+    names = classes.select("node", given_id("_id").alias("id"))
     return JaccardJoin(
         members.select(
             given_id("_id").alias("id"),
             F.col("n").cast("long").alias("n_shingles"),
             given_id(F.coalesce("name", "_id")).alias("component"),
         ),
-        links.join(ids.select(F.col("node").alias("src"), F.col("id").alias("left")), "src")
-        .join(ids.select(F.col("node").alias("dst"), F.col("id").alias("right")), "dst")
+        links.join(names.select(F.col("node").alias("src"), F.col("id").alias("left")), "src")
+        .join(names.select(F.col("node").alias("dst"), F.col("id").alias("right")), "dst")
         .select("left", "right"),
     )

@@ -60,7 +60,7 @@ def count_keys(
                 yield pa.record_batch({"at": pa.array([at], pa.int64()), "counts": pa.array([part.tobytes()], pa.binary())})
 
     # Few, larger tasks: each sends a whole table, however little text it has read.
-    tasks = max(1, 2 * docs.sparkSession.sparkContext.defaultParallelism)
+    tasks = max(1, docs.sparkSession.sparkContext.defaultParallelism)
     tables = docs.select(text_col).coalesce(tasks).mapInArrow(tally, "at long, counts binary")
     merged = (
         tables.rdd.map(lambda row: (row["at"], np.frombuffer(row["counts"], dtype=dtype)))

@@ -10,8 +10,10 @@ out the rest first:
 2. Every task counts, in a sketch, the rows that hold each anchor. The merged
    sketch overestimates, so a window whose anchor is estimated to occur once
    cannot repeat.
-3. The other windows are grouped exactly (by two independent 64-bit hashes),
+3. The other windows are grouped exactly (by 96 bits of two independent hashes),
    and every window whose smallest document id is below its own is removed.
+   Windows estimated in many documents are first reduced to their smallest id in
+   every task, so one that a third of all documents share never meets in one task.
 
 The sketch grows with the text up to ``most_cells``. Beyond that more windows
 reach the exact grouping; the result is the same.
@@ -23,15 +25,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pkgfleet.llm.sketch import cells_for, count_keys, estimate, text_bytes
 from pkgfleet.llm.storage import rank_id, stored, with_fields
-from pkgfleet.llm.words import Slices, blocks, find_words, mix, window_starts, word_hashes
+from pkgfleet.llm.words import Slices, blocks, find_words, window_starts, word_hashes
 
 #: Words in the runs that anchors are chosen from.
 RUN = 8
+#: Windows with a higher estimate are counted before they are shuffled; a sketch cell holds up to 255.
+FREQUENT = 200
 
 
 def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
@@ -71,11 +75,11 @@ def _anchor_keys(size: int):
 def repeated_windows(docs: DataFrame, id_col: str, text_col: str, size: int, most_cells: int = 1 << 27) -> DataFrame:
     """``(_id, _text, at)``: windows that also occur in a document with a smaller id.
 
-    ``_id`` ranks a missing id last, ``_text`` is the text's ``xxhash64`` (it tells
+    ``_id`` ranks a missing id last, ``_text`` is the text's ``hash`` (it tells
     rows apart that share an id) and ``at`` is the window's first word.
     """
     width = cells_for(text_bytes(docs, text_col), 64, most_cells)
-    table = count_keys(docs, text_col, _anchor_keys(size), width, 2, "uint8")
+    table = count_keys(docs, text_col, _anchor_keys(size), width, 4, "uint8")
     sketch = docs.sparkSession.sparkContext.broadcast(table)
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +91,8 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, size: int, mos
                 if not len(windows):
                     continue
                 hashes = word_hashes(data, starts, ends)
-                windows = windows[estimate(sketch.value, _anchors(hashes, size)[windows]) > 1]
+                counts = estimate(sketch.value, _anchors(hashes, size)[windows])
+                windows, counts = windows[counts > 1], counts[counts > 1]
                 if not len(windows):
                     continue
                 row = rows[windows]
@@ -99,15 +104,19 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, size: int, mos
                         "_text": marks[first + row],
                         "at": (windows - first_word).astype(np.int32),
                         "a": Slices(hashes).hash(windows, windows + size).view(np.int64),
-                        "b": Slices(mix(other)).hash(windows, windows + size).view(np.int64),
+                        "b": (Slices(other).hash(windows, windows + size) >> np.uint64(32)).astype(np.uint32).view(np.int32),
+                        "frequent": counts > FREQUENT,
                     }
                 )
 
-    rows = docs.select(rank_id(id_col).alias("_id"), F.xxhash64(text_col).alias("_text"), text_col)
-    windows = rows.mapInArrow(likely, "_id long, _text long, at int, a long, b long")
-    owners = windows.groupBy("a", "b").agg(F.min("_id").alias("owner"), F.max("_id").alias("last"))
-    shared = stored(owners.where("owner < last").drop("last"), "shared-windows")
-    return windows.join(shared, ["a", "b"]).where("_id > owner").select("_id", "_text", "at")
+    rows = docs.select(rank_id(id_col).alias("_id"), F.hash(text_col).alias("_text"), text_col)
+    windows = rows.mapInArrow(likely, "_id long, _text int, at int, a long, b int, frequent boolean")
+    frequent = windows.where("frequent")
+    owners = stored(frequent.groupBy("a", "b").agg(F.min("_id").alias("owner")), "frequent-windows")
+    # At most ``FREQUENT`` documents share each of the others.
+    others = windows.where("not frequent").withColumn("owner", F.min("_id").over(Window.partitionBy("a", "b")))
+    found = frequent.join(owners, ["a", "b"]).unionByName(others)
+    return found.where("_id > owner").select("_id", "_text", "at")
 
 
 def drop_repeated_passages(
@@ -125,11 +134,10 @@ def drop_repeated_passages(
     docs = docs.drop(*added)
     hits = (
         repeated_windows(docs, id_col, text_col, size, most_cells)
-        .distinct()
         .groupBy("_id", "_text")
         .agg(F.collect_list("at").alias("_hits"))
     )
-    marked = docs.withColumns({"_id": rank_id(id_col), "_text": F.xxhash64(text_col)}).join(hits, ["_id", "_text"], "left")
+    marked = docs.withColumns({"_id": rank_id(id_col), "_text": F.hash(text_col)}).join(hits, ["_id", "_text"], "left")
     marked = marked.drop("_id", "_text")
     place = marked.columns.index(text_col)
 
