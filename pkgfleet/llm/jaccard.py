@@ -155,7 +155,7 @@ def _components(links: DataFrame, node: str, component: str) -> DataFrame:
 
 
 def ngram_jaccard_join(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80, most_cells: int = 1 << 22
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 5, percent: int = 80, most_cells: int = 1 << 23
 ) -> JaccardJoin:
     """Link texts whose sets of ``size``-word shingles have a Jaccard similarity of at least ``percent`` / 100.
 
