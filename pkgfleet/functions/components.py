@@ -17,15 +17,14 @@ from pkgfleet.sources.locations import materialize
 _STEPS_PER_ROUND = 2
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of ``edges(src, dst)``.
 
     ``component`` is the smallest node id of the node's component. Each round
     first takes the smallest label among a node and its neighbours, then
     jumps: a node adopts the label of its label. Labels only decrease, and the
     jump shortens long chains, so rounds grow roughly with the logarithm of
-    the component diameter. Raises ``RuntimeError`` if labels still change
-    after ``max_rounds`` rounds.
+    the component diameter.
     """
     both = (
         edges.select(F.col("src").alias("a"), F.col("dst").alias("b"))
@@ -37,7 +36,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
     labels = materialize(
         both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component"))
     )
-    for _ in range(max_rounds):
+    while True:
         step = labels
         for _ in range(_STEPS_PER_ROUND):
             offered = both.join(step.withColumnRenamed("node", "a"), "a").select(F.col("b").alias("node"), "component")
@@ -53,4 +52,3 @@ def connected_components(edges: DataFrame, max_rounds: int = 10_000) -> DataFram
         labels = improved.drop("_changed")
         if improved.where("_changed").isEmpty():
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

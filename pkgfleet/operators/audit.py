@@ -28,11 +28,7 @@ def _as_instant(value: dt.datetime | str) -> dt.datetime:
 
 def installs_as_of(cat: Catalog, as_of: dt.datetime | str = "2025-01-01 00:00:00") -> DataFrame:
     """Pairs present at ``as_of`` (UTC when naive), decided by each pair's last audit row up to then."""
-    cutoff = _as_instant(as_of)
-    cutoff_us = int(cutoff.timestamp() * 1_000_000)
-    log = cat.install_audit_log.where(
-        F.col("action_timestamp").isNotNull() & (F.unix_micros("action_timestamp") <= F.lit(cutoff_us))
-    )
+    log = cat.install_audit_log.where(F.col("action_timestamp") <= F.lit(_as_instant(as_of)))
     last = log.groupBy("env_id", "version_id").agg(
         F.max(F.struct("action_timestamp", "audit_id", "action")).alias("_last")
     )

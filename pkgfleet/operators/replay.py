@@ -98,7 +98,7 @@ class ConflictIndex:
 
 
 def distinct_requests(change_request: DataFrame) -> DataFrame:
-    """One row per ``seq`` (redelivered copies collapse), with ``op`` trimmed and upper-cased."""
+    """One row per ``seq`` (redelivered copies collapse), with ``op`` trimmed and upper-cased; ``stored_op`` is as given."""
     return (
         change_request.groupBy("seq")
         .agg(
@@ -110,7 +110,7 @@ def distinct_requests(change_request: DataFrame) -> DataFrame:
             F.count(F.lit(1)).alias("copies"),
         )
         .withColumn("op", normalized_op("_op"))
-        .drop("_op")
+        .withColumnRenamed("_op", "stored_op")
     )
 
 
@@ -692,19 +692,25 @@ def _atomic_fixed_point(
     return verdicts.select("seq", "verdict"), unsettled
 
 
-def next_installs(start: DataFrame, verdicts: DataFrame) -> DataFrame:
+def next_installs(start: DataFrame, verdicts: DataFrame, atomic: bool = False) -> DataFrame:
     """The install table after the replay: kept starting pairs plus pairs it installed.
 
     Pairs installed by the replay get ``is_active`` 1; a kept starting pair has 1
-    if any stored row is active, else its smallest non-null flag, else null.
+    if any stored row is active, else its smallest non-null flag, else null. With
+    ``atomic``, an environment's requests of one ``txn_id`` took effect where its first one stands.
     """
+    unit = F.col("seq")
+    if atomic:
+        groups = verdicts.where("txn_id is not null").groupBy("txn_id", "env_id").agg(F.min("seq").alias("_unit"))
+        verdicts = verdicts.join(groups, ["txn_id", "env_id"], "left")
+        unit = F.coalesce("_unit", "seq")
     flags = start.groupBy("env_id", "version_id").agg(
         F.when(F.max(F.col("is_active") == 1), F.lit(1)).otherwise(F.min("is_active")).cast("int").alias("_flag"),
     ).withColumn("_start", F.lit(True))
     last = (
         verdicts.where(F.col("verdict").isin(*EFFECTIVE))
         .groupBy("env_id", "version_id")
-        .agg(F.max(F.struct("seq", "verdict")).alias("_last"))
+        .agg(F.max(F.struct(unit.alias("unit"), "seq", "verdict")).alias("_last"))
     )
     both = flags.join(last, ["env_id", "version_id"], "full")
     keep = (F.col("_last").isNull() & F.col("_start")) | (F.col("_last.verdict") == "INSTALLED")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pkgfleet.functions.conflicts import canonical_pairs
@@ -149,7 +149,11 @@ def install_rollup(cat: Catalog) -> DataFrame:
             F.min("version_no").alias("_vn"),
         )
     )
-    rolled = detail.rollup("_ek", "_vk").agg(
+    # One spelling for each name and each number, in detail rows and totals alike.
+    spelled = detail.withColumns(
+        {"_en": F.min("_en").over(Window.partitionBy("_ek")), "_vn": F.min("_vn").over(Window.partitionBy("_vk"))}
+    )
+    rolled = spelled.rollup("_ek", "_vk").agg(
         F.sum("_n").alias("count"),
         F.min("_en").alias("_en"),
         F.min("_vn").alias("_vn"),

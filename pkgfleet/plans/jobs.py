@@ -321,7 +321,8 @@ def quarantine_change_requests(spark: SparkSession, location: str) -> DataFrame:
     checked = materialize(feeds.request_problems(cat))
     out = fresh_location(spark, "request_quarantine")
     write_table(checked.where(F.size("problems") > 0), out, "quarantine")
-    write_table(checked.where(F.size("problems") == 0).drop("problems", "copies"), out, "change_request")
+    passed = checked.where(F.size("problems") == 0).withColumn("op", F.col("stored_op"))
+    write_table(passed.select(*cat.change_request.columns), out, "change_request")
     return _read(spark, out, "quarantine").select("seq", F.explode("problems").alias("problem"))
 
 
@@ -332,12 +333,14 @@ def late_change_requests(spark: SparkSession, location: str) -> DataFrame:
 # --- applying changes ---------------------------------------------------------
 
 
-def _write_changes(spark: SparkSession, cat: Catalog, verdicts: DataFrame, name: str, quarantine: bool = False) -> str:
+def _write_changes(
+    spark: SparkSession, cat: Catalog, verdicts: DataFrame, name: str, quarantine: bool = False, atomic: bool = False
+) -> str:
     """Persist verdicts, the next install table and the appended audit rows of one replay."""
     out = fresh_location(spark, name)
     write_table(verdicts, out, "verdicts")
     saved = _read(spark, out, "verdicts")
-    write_table(replay.next_installs(cat.environment_package, saved), out, "environment_package")
+    write_table(replay.next_installs(cat.environment_package, saved, atomic), out, "environment_package")
     write_table(
         replay.audit_entries(cat.install_audit_log, saved).drop("seq"), out, "install_audit_log", mode="append"
     )
@@ -393,7 +396,7 @@ def apply_removals(spark: SparkSession, location: str) -> DataFrame:
 
 def apply_atomic_installs(spark: SparkSession, location: str) -> DataFrame:
     cat = _catalog(spark, location)
-    out = _write_changes(spark, cat, replay.apply_atomic_installs(cat), "atomic")
+    out = _write_changes(spark, cat, replay.apply_atomic_installs(cat), "atomic", atomic=True)
     return _read(spark, out, "verdicts").select("seq", "txn_id", "env_id", "version_id", "verdict")
 
 

@@ -20,7 +20,8 @@ from pkgfleet.sources.catalog import feed_glob
 from pkgfleet.sources.locations import join_path
 from pkgfleet.sources.versions import children, first_complete, new_version
 
-LATENESS = "73 hours"
+# Just past 73 hours, since a request at the watermark itself is dropped.
+LATENESS = "262801 seconds"
 
 
 def hourly_counts_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:

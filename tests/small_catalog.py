@@ -1,7 +1,8 @@
-"""A small hand-built catalog whose query results are worked out by hand.
+"""A small catalog for results that are worked out by hand.
 
-Three users, eight packages, eleven versions, three environments, nine
-dependencies and two conflicts. Names and text are made up for the tests.
+Five packages depend on each other in a chain: quill needs willow, willow needs
+harbor, harbor needs lantern. Anchor stands alone. Two environments share a name
+but for its case. All rows are made up for the tests.
 """
 
 from __future__ import annotations
@@ -13,38 +14,28 @@ from pkgfleet.sources.catalog import Catalog
 
 D = dt.date
 
-USERS = [(1, "alice", "alice@example.com"), (2, "bob", "bob@example.com"), (3, "charlie", "charlie@example.com")]
+USERS = [(11, "mira", "mira@example.org"), (12, "tomas", "tomas@example.org")]
 PACKAGES = [
-    (1, "numpy", "Array computing"),
-    (2, "pandas", "Data frames"),
-    (3, "matplotlib", "Plotting and graphics library"),
-    (4, "pillow", "Imaging and graphics toolkit"),
-    (5, "scikit-learn", "Machine learning"),
-    (6, "tensorflow", "Neural networks"),
-    (7, "python3.9", "Interpreter"),
-    (8, "python3.10", "Interpreter"),
+    (10, "lantern", "Light and colour maths"),
+    (20, "harbor", "Container shipping"),
+    (30, "willow", "Tree structures"),
+    (40, "quill", "Writes text in colour"),
+    (50, "anchor", "Holds things in place"),
 ]
+# Both versions of willow came out on one day; quill has no date.
 VERSIONS = [
-    (1, 1, "1.24.0", D(2025, 1, 15)),
-    (2, 1, "1.25.0", D(2025, 6, 20)),
-    (3, 2, "2.0.0", D(2025, 2, 10)),
-    (4, 2, "2.1.0", D(2025, 8, 5)),
-    (5, 3, "3.7.0", D(2025, 3, 12)),
-    (6, 4, "10.0.0", D(2025, 4, 1)),
-    (7, 5, "1.3.0", D(2024, 11, 20)),
-    (8, 6, "2.14.0", D(2025, 9, 10)),
-    (9, 7, "3.9.16", D(2023, 12, 1)),
-    (10, 8, "3.10.12", D(2024, 5, 1)),
-    (42, 6, "2.15.0", D(2025, 10, 1)),
+    (101, 10, "1.0", D(2024, 3, 1)),
+    (102, 10, "1.1", D(2024, 9, 1)),
+    (201, 20, "5", D(2024, 5, 5)),
+    (301, 30, "0.1", D(2025, 2, 2)),
+    (302, 30, "0.2", D(2025, 2, 2)),
+    (401, 40, "7.0", None),
+    (501, 50, "2.0", D(2025, 6, 1)),
 ]
-DEPENDENCIES = [(3, 1), (4, 1), (5, 1), (7, 1), (7, 2), (8, 1), (8, 5), (42, 1), (42, 5)]
-CONFLICTS = [(1, 2, "same package"), (9, 10, "interpreter clash")]
-ENVIRONMENTS = [
-    (1, 1, "alice_env_1", D(2025, 1, 1)),
-    (2, 1, "alice_env_2", D(2025, 2, 1)),
-    (3, 2, "bob_env", D(2025, 3, 1)),
-]
-INSTALLS = [(1, 2, 1), (1, 4, 1), (1, 10, 1), (2, 1, 1), (2, 7, 1), (2, 9, 1), (3, 2, 1), (3, 5, 1), (3, 10, 1)]
+DEPENDENCIES = [(201, 10), (301, 20), (302, 20), (401, 30)]
+CONFLICTS = [(101, 201, "two clocks"), (301, 401, "same port")]
+ENVIRONMENTS = [(1, 11, "north", D(2025, 1, 1)), (2, 12, "south", D(2025, 1, 2)), (3, 12, "NORTH", D(2025, 1, 3))]
+INSTALLS = [(1, 101, 1), (1, 301, 1), (2, 102, 1), (2, 201, 1), (2, 401, 1), (3, 101, 1)]
 T0 = dt.datetime(2026, 1, 1, 12, 0, 0)
 
 
@@ -56,7 +47,7 @@ def catalog(spark, **overrides) -> Catalog:
         "package_version": VERSIONS,
         "environment": ENVIRONMENTS,
         "environment_package": INSTALLS,
-        "version_dependency": [(a, b, f"needs {b}") for a, b in DEPENDENCIES],
+        "version_dependency": [(a, b, None) for a, b in DEPENDENCIES],
         "conflict_pair": CONFLICTS,
         "install_audit_log": [],
         "change_request": [],
@@ -70,6 +61,4 @@ def catalog(spark, **overrides) -> Catalog:
 
 def requests(*pairs, op="INSTALL", start_seq=1, txn_id=None):
     """Change requests for ``(env_id, version_id)`` pairs, in the given order."""
-    return [
-        (start_seq + i, T0 + dt.timedelta(minutes=i), env, ver, op, txn_id) for i, (env, ver) in enumerate(pairs)
-    ]
+    return [(start_seq + i, T0 + dt.timedelta(minutes=i), env, ver, op, txn_id) for i, (env, ver) in enumerate(pairs)]
