@@ -15,7 +15,8 @@ order. Then:
    and position, and still lie in different components are expanded to their
    members and verified. No link between two components is missed.
 
-Every comparison intersects whole shingle sets. The links returned connect each
+Every comparison intersects whole shingle sets, unless a short bitmap of each
+already shows that they differ in too many shingles. The links returned connect each
 component; further links inside a component are not listed, since a group of
 ``k`` near copies has up to ``k * k / 2`` of them.
 """
@@ -37,6 +38,10 @@ from pkgfleet.llm.storage import given_id, rank_id, stored
 from pkgfleet.llm.words import LOWER, Slices, blocks, find_words, word_hashes
 
 
+#: Bits of the bitmap that bounds from below in how many shingles two sets differ.
+PARITY_BITS = 1024
+
+
 class JaccardJoin(NamedTuple):
     """``members(id, n_shingles, component)`` has a row for each document, ``links(left, right)`` ids that are linked."""
 
@@ -70,8 +75,14 @@ def _digest(shingles: np.ndarray) -> bytes:
     return hashlib.blake2b(shingles.tobytes(), digest_size=16).digest()
 
 
+def _parity(shingles: np.ndarray) -> np.ndarray:
+    """Whether each bit is the hash of an odd number of shingles; a shingle in only one of two sets flips one bit."""
+    odd = np.bincount((shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
 def _signatures(docs: DataFrame, size: int, percent: int, most_cells: int) -> DataFrame:
-    """``(_id, n, digest, prefix)`` for each row of ``docs(_id, _text)``."""
+    """``(_id, n, digest, prefix, parity)`` for each row of ``docs(_id, _text)``."""
 
     def keys(column: pa.Array) -> Iterator[np.ndarray]:
         for _, shingles, _ in _shingle_sets(column, size):
@@ -87,23 +98,25 @@ def _signatures(docs: DataFrame, size: int, percent: int, most_cells: int) -> Da
         for batch in batches:
             for first, shingles, bounds in _shingle_sets(batch.column(1), size):
                 level = np.log2(np.maximum(estimate(sketch.value, shingles) / usual, 1)).astype(np.int64)
-                sizes, digests, prefixes = np.diff(bounds), [], []
+                sizes, digests, prefixes, parities = np.diff(bounds), [], [], []
                 for lo, hi in zip(bounds[:-1], bounds[1:]):
                     n = hi - lo
                     reach = n - -(-percent * n // 100) + 1 if n else 0
                     order = np.lexsort((shingles[lo:hi], level[lo:hi]))[:reach]
                     prefixes.append(shingles[lo:hi][order].view(np.int64))
                     digests.append(_digest(shingles[lo:hi]) if n else None)
+                    parities.append(_parity(shingles[lo:hi]))
                 yield pa.record_batch(
                     {
                         "_id": batch.column(0).slice(first, len(sizes)),
                         "n": sizes.astype(np.int32),
                         "digest": pa.array(digests, pa.binary()),
                         "prefix": pa.array(prefixes, pa.list_(pa.int64())),
+                        "parity": pa.array(parities, pa.list_(pa.int64())),
                     }
                 )
 
-    return docs.mapInArrow(sign, "_id long, n int, digest binary, prefix array<long>")
+    return docs.mapInArrow(sign, "_id long, n int, digest binary, prefix array<long>, parity array<long>")
 
 
 def _sets(docs: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
@@ -140,6 +153,16 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return _enough(F.least(n1 - F.col(f"{x}.pos"), n2 - F.col(f"{y}.pos")), n1, n2, percent)
 
 
+def _similar(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The ``(src, dst)`` among ``pairs`` that may reach the threshold by their bitmaps: none that does is lost."""
+    left, right = (classes.select(F.col("node").alias(x), F.struct("n", "parity").alias(f"_{x}")) for x in ("src", "dst"))
+    bits = F.zip_with("_src.parity", "_dst.parity", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    differ = F.aggregate(bits, F.lit(0), lambda total, x: total + x)
+    all_shingles = F.col("_src.n").cast("long") + F.col("_dst.n")
+    near = (100 + percent) * differ <= (100 - percent) * all_shingles
+    return pairs.join(left, "src").join(right, "dst").where(near).select("src", "dst")
+
+
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The ``(src, dst)`` among ``pairs`` whose sets reach the threshold."""
     left = sets.select(F.col("node").alias("src"), F.col("shingles").alias("a"))
@@ -170,7 +193,7 @@ def ngram_jaccard_join(
     classes = stored(
         signed.where("n > 0")
         .groupBy("digest")
-        .agg(F.min("_id").alias("_id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"))
+        .agg(F.min("_id").alias("_id"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("parity").alias("parity"))
         .withColumn("node", F.monotonically_increasing_id()),
         "classes",
     )
@@ -194,6 +217,7 @@ def ngram_jaccard_join(
     ids = classes.select("node", "_id", "digest")
 
     def verified(pairs: DataFrame) -> DataFrame:
+        pairs = stored(_similar(pairs, classes, percent), "similar-pairs")
         nodes = pairs.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
         sets = stored(_sets(texts, stored(ids.join(nodes, "node"), "compared"), size), "shingle-sets")
         return stored(_verified(pairs, sets, percent), "links")
