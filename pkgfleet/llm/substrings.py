@@ -12,8 +12,9 @@ out the rest first:
    cannot repeat.
 3. The other windows are grouped exactly (by 96 bits of two independent hashes),
    and every window whose smallest document id is below its own is removed.
-   Windows estimated in many documents are first reduced to their smallest id in
-   every task, so one that a third of all documents share never meets in one task.
+   Windows estimated in many documents are dealt over salts first, and only the
+   smallest id of each salt meets the others, so a window that a third of all
+   documents share never meets in one task.
 
 The sketch grows with the text up to ``most_cells``. Beyond that more windows
 reach the exact grouping; the result is the same.
@@ -34,8 +35,8 @@ from pkgfleet.llm.words import Slices, blocks, find_words, window_starts, word_h
 
 #: Words in the runs that anchors are chosen from.
 RUN = 8
-#: Windows with a higher estimate are counted before they are shuffled; a sketch cell holds up to 255.
-FREQUENT = 200
+#: Windows with a higher estimate are grouped in two steps, by salt first; a sketch cell holds up to 255.
+FREQUENT, SALTS = 200, 1024
 
 
 def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
@@ -110,13 +111,14 @@ def repeated_windows(docs: DataFrame, id_col: str, text_col: str, size: int, mos
                 )
 
     rows = docs.select(rank_id(id_col).alias("_id"), F.hash(text_col).alias("_text"), text_col)
-    windows = rows.mapInArrow(likely, "_id long, _text int, at int, a long, b int, frequent boolean")
-    frequent = windows.where("frequent")
-    owners = stored(frequent.groupBy("a", "b").agg(F.min("_id").alias("owner")), "frequent-windows")
-    # At most ``FREQUENT`` documents share each of the others.
-    others = windows.where("not frequent").withColumn("owner", F.min("_id").over(Window.partitionBy("a", "b")))
-    found = frequent.join(owners, ["a", "b"]).unionByName(others)
-    return found.where("_id > owner").select("_id", "_text", "at")
+    # Only windows that many documents share are dealt by salt, too.
+    salt = F.when(F.col("frequent"), F.pmod(F.xxhash64("_id", "at"), F.lit(SALTS))).otherwise(0).cast("int")
+    windows = rows.mapInArrow(likely, "_id long, _text int, at int, a long, b int, frequent boolean").withColumn("salt", salt)
+    judged = windows.withColumn("owner", F.min("_id").over(Window.partitionBy("a", "b", "salt")))
+    judged = stored(judged.where("_id > owner or frequent").drop("salt"), "shared-windows")
+    # The smallest of each salt still have to be compared with each other.
+    firsts = judged.where("_id = owner").withColumn("owner", F.min("_id").over(Window.partitionBy("a", "b")))
+    return judged.unionByName(firsts).where("_id > owner").select("_id", "_text", "at")
 
 
 def drop_repeated_passages(
