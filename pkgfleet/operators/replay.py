@@ -812,11 +812,8 @@ def conflict_components(cat: Catalog) -> DataFrame:
 
 def conflicting_candidates(cat: Catalog) -> DataFrame:
     """Dry run of the conflict check against the stored snapshot; candidates are not compared with each other."""
-    from pkgfleet.functions.conflicts import partner_pairs
-
     cands = (
-        distinct_requests(cat.change_request)
-        .where((F.col("op") == INSTALL) & F.col("env_id").isNotNull() & F.col("version_id").isNotNull())
+        cat.change_request.where((normalized_op("op") == INSTALL) & F.col("env_id").isNotNull() & F.col("version_id").isNotNull())
         .select("env_id", "version_id")
         .distinct()
     )
