@@ -19,10 +19,10 @@ from __future__ import annotations
 
 import codecs
 import json
+import struct
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import islice
 
 import ahocorasick
 import numpy as np
@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 
 from pkgfleet.llm.storage import with_fields
 
-#: Words and token pairs that a task remembers.
+#: Runs of text, words and token pairs that a task remembers, of each.
 REMEMBERED = 1 << 19
 _ROWS_PER_BATCH = 512
 _IDS_PER_PIECE = 4096
@@ -184,6 +184,7 @@ class Tokenizer:
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if special else None
         names = {i: t for t, i in [*model["vocab"].items(), *special.items()]}
         self.run_ids = lru_cache(REMEMBERED)(self._run_ids)
+        self.word_ids = lru_cache(REMEMBERED)(self._word_ids)
         decoder = (spec.get("decoder") or {}).get("type")
         if decoder not in (None, "ByteLevel"):
             raise ValueError(f"unsupported decoder {decoder}")
@@ -193,41 +194,45 @@ class Tokenizer:
             i: bytes(back[c] for c in t) if decoder and all(c in back for c in t) else t.encode() for i, t in names.items()
         }
 
-    def _run_ids(self, run: str) -> tuple[int, ...]:
-        """The ids of all words in a run of text."""
-        ids: list[int] = []
-        for word in self.split(run):
-            symbols = "".join([self.bytes[b] for b in word.encode()])
-            transducer = Transducer(self.merges)
-            tokens = [*transducer.feed(symbols[:-1]), *transducer.finish(symbols[-1])]
-            ids.extend([self.merges.vocab[t] for t in tokens])
-        return tuple(ids)
-
-    def encode(self, text: str) -> list[int]:
-        ids: list[int] = []
+    def _run_ids(self, run: str) -> bytes:
+        """The packed ids of all words in a run of text."""
+        return b"".join(map(self.word_ids, self.split(run)))
+
+    def _word_ids(self, word: str) -> bytes:
+        symbols = "".join([self.bytes[b] for b in word.encode()])
+        transducer = Transducer(self.merges)
+        tokens = [*transducer.feed(symbols[:-1]), *transducer.finish(symbols[-1])]
+        return _packed([self.merges.vocab[t] for t in tokens])
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids as little-endian unsigned 32-bit integers."""
+        ids: list[bytes] = []
         for part in self.special_split.split(text) if self.special_split else [text]:
             if part in self.special:
-                ids.append(self.special[part])
+                ids.append(_packed([self.special[part]]))
                 continue
             part = self.normalize(part)
             if self.prefix_space and part and not part[0].isspace():
                 part = " " + part
-            for run in part.split(" ") if self.spaced else self.split(part):
-                ids.extend(self.run_ids(run))
-        return ids
+            ids.extend(map(self.run_ids, part.split(" ") if self.spaced else self.split(part)))
+        return b"".join(ids)
 
-    def decode(self, ids: Iterable[int]) -> Iterator[str]:
+    def decode(self, ids: bytes) -> Iterator[str]:
         """Pieces of text as their bytes become complete characters; unknown ids are left out."""
-        state = codecs.getincrementaldecoder("utf-8")("replace")
-        ids, gap = iter(ids), b""
-        while some := [*islice(ids, _IDS_PER_PIECE)]:
-            pieces = [self.pieces[i] for i in some if i in self.pieces]
+        state, gap = codecs.getincrementaldecoder("utf-8")("replace"), b""
+        for at in range(0, len(ids), 4 * _IDS_PER_PIECE):
+            some = np.frombuffer(ids[at : at + 4 * _IDS_PER_PIECE], dtype="<u4").tolist()
+            pieces = [piece for piece in map(self.pieces.get, some) if piece is not None]
             if pieces:
                 yield state.decode(gap + self.gap.join(pieces))
                 gap = self.gap
         yield state.decode(b"", final=True)
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 def _chain(make: Callable, spec: dict | None, parts: str) -> Callable[[str], str]:
     steps = [make(x) for x in ([] if spec is None else spec[parts] if spec["type"] == "Sequence" else [spec])]
 
@@ -296,11 +301,11 @@ def encode_and_decode(docs: DataFrame, tokenizer_file: str, text_col: str = "tex
         for batch in batches:
             for at in range(0, batch.num_rows, _ROWS_PER_BATCH):
                 part = batch.slice(at, _ROWS_PER_BATCH)
-                ids = [np.array(tokenizer.encode(t.as_py() or ""), dtype="<u4") for t in part.column(place)]
+                ids = [tokenizer.encode(t or "") for t in part.column(place).to_pylist()]
                 columns = [
-                    pa.array([x.tobytes() for x in ids], pa.binary()),
-                    pa.array([len(x) for x in ids], pa.int64()),
-                    pa.array(["".join(tokenizer.decode(x.tolist())) for x in ids], pa.string()),
+                    pa.array(ids, pa.binary()),
+                    pa.array([len(x) // 4 for x in ids], pa.int64()),
+                    pa.array(["".join(tokenizer.decode(x)) for x in ids], pa.string()),
                 ]
                 yield pa.RecordBatch.from_arrays([*part.columns, *columns], names=[*part.schema.names, *added])
 

@@ -4,6 +4,7 @@ import os
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from tokenizers import Tokenizer as Library
 
@@ -87,5 +88,6 @@ def test_tokens_equal_the_library(name):
     odd = ["", " ", "a" * 3000, "ab" * 2000, "ΑΣ Straße ﬁ é", "it's 1234 <|endoftext|>x", "!" * 500, "日本語 текст 🙂\r\n"]
     for text in [*odd, *(t or "" for _, t in _texts())]:
         ids = library.encode(text, add_special_tokens=False).ids
-        assert own.encode(text) == ids
-        assert "".join(own.decode(ids)) == library.decode(ids, skip_special_tokens=False)
+        packed = own.encode(text)
+        assert np.frombuffer(packed, dtype="<u4").tolist() == ids
+        assert "".join(own.decode(packed)) == library.decode(ids, skip_special_tokens=False)
