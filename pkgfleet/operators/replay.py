@@ -41,6 +41,8 @@ of fixed point, over units (a group, or a lone request) instead of requests.
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -68,33 +70,29 @@ class ConflictIndex:
     """Conflict partners of each version, computed once per conflict table.
 
     ``pairs`` holds ``(version_id, partner_id)`` in both directions and
-    ``partners`` one array per version. Connected components, needed only for
-    atomic groups, are computed on first use.
+    ``partners`` one array per version. Each is computed on first use.
     """
 
     def __init__(self, conflict_pair: DataFrame):
         self._conflict_pair = conflict_pair
-        self.pairs = materialize(partner_pairs(conflict_pair))
-        self.partners = materialize(
-            self.pairs.groupBy("version_id").agg(F.sort_array(F.collect_list("partner_id")).alias("partners"))
-        )
-        self._components: DataFrame | None = None
 
     @staticmethod
     def build(conflict_pair: DataFrame) -> ConflictIndex:
         return ConflictIndex(conflict_pair)
 
-    @property
+    @cached_property
+    def pairs(self) -> DataFrame:
+        return materialize(partner_pairs(self._conflict_pair))
+
+    @cached_property
+    def partners(self) -> DataFrame:
+        return materialize(self.pairs.groupBy("version_id").agg(F.sort_array(F.collect_list("partner_id")).alias("partners")))
+
+    @cached_property
     def components(self) -> DataFrame:
         """``(version_id, comp)``: the connected component of each version with a partner."""
-        if self._components is None:
-            edges = canonical_pairs(self._conflict_pair).select(
-                F.col("version_lo").alias("src"), F.col("version_hi").alias("dst")
-            )
-            self._components = connected_components(edges).select(
-                F.col("node").alias("version_id"), F.col("component").alias("comp")
-            )
-        return self._components
+        edges = canonical_pairs(self._conflict_pair).select(F.col("version_lo").alias("src"), F.col("version_hi").alias("dst"))
+        return connected_components(edges).select(F.col("node").alias("version_id"), F.col("component").alias("comp"))
 
 
 def distinct_requests(change_request: DataFrame) -> DataFrame:
