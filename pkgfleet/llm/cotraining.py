@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pkgfleet.llm.features import char_ngrams, featurized, first_by_hash, rows_of, summed, word_ngrams
-from pkgfleet.llm.linear import Model, Rows, stacked, train
+from pkgfleet.llm.features import char_ngrams, distinct, featurized, first_by_hash, rows_of, summed, word_ngrams
+from pkgfleet.llm.linear import Model, Rows, fit_fully, stacked, train
 from pkgfleet.llm.storage import with_fields
 from pkgfleet.llm.words import LOWER, blocks
 
@@ -30,7 +30,7 @@ _LETTERS[[b for b in range(0x80) if not chr(b).isalnum()]] = 0x20
 
 def _text_view(data: np.ndarray, bounds: np.ndarray) -> list[Rows]:
     """Bare lower-case words, which carry the topic, and runs of four characters, which carry the form."""
-    return [word_ngrams(_LETTERS[data], bounds, 1, BITS, 0), char_ngrams(data, bounds, 4, BITS, 1)]
+    return [distinct(word_ngrams(_LETTERS[data], bounds, 1, BITS, 0)), distinct(char_ngrams(data, bounds, 4, BITS, 1))]
 
 
 def _meta_view(data: np.ndarray, bounds: np.ndarray) -> list[Rows]:
@@ -61,11 +61,11 @@ def _sure(model: Model, rows: Rows) -> tuple[np.ndarray, np.ndarray]:
 
 def _teach(views: list[Rows], labels: np.ndarray, pools: list[Rows], rounds: int) -> list[Model]:
     width = 2 << BITS
-    models = [train(view, labels, width) for view in views]
+    models = [train(view, labels, width, fit_fully) for view in views]
     for _ in range(rounds if len(pools[0].bounds) > 1 else 0):
         lessons = [_sure(model, pool) for model, pool in zip(models, pools)]
         models = [
-            train(view, labels, width, extra=(pool.take(rows), taught))
+            train(view, labels, width, fit_fully, extra=(pool.take(rows), taught))
             for view, pool, (rows, taught) in zip(views, pools, reversed(lessons))
         ]
     return models

@@ -38,6 +38,19 @@ def char_ngrams(data: np.ndarray, bounds: np.ndarray, size: int, bits: int, kind
     return _shares(Slices(byte_values(0)[data]).hash(at, at + size), rows[at], len(bounds) - 1, bits, kind)
 
 
+def distinct(rows: Rows) -> Rows:
+    """Each feature once for each row however often it occurs, rows scaled to unit length.
+
+    A few telling words then weigh as much as any others, also in a long text.
+    """
+    n_rows = len(rows.bounds) - 1
+    keys = np.sort(np.repeat(np.arange(n_rows), np.diff(rows.bounds)) << 32 | rows.ids)
+    keys = keys[np.diff(keys, prepend=-1) > 0]
+    bounds = np.searchsorted(keys, np.arange(n_rows + 1) << 32)
+    sizes = np.diff(bounds)
+    return Rows((keys & 0xFFFFFFFF).astype(np.int32), np.repeat(1 / np.sqrt(np.maximum(sizes, 1)), sizes).astype(np.float32), bounds)
+
+
 def summed(parts: list[Rows]) -> Rows:
     """All kinds of features in one, each feature once for each row."""
     owners = np.concatenate([np.repeat(np.arange(len(p.bounds) - 1), np.diff(p.bounds)) for p in parts])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -50,10 +51,14 @@ def stacked(parts: list[Rows]) -> Rows:
     )
 
 
-def _fitted(rows: Rows, labels: np.ndarray, width: int, steps: int, ridge: float) -> np.ndarray:
+def _class_shares(labels: np.ndarray) -> np.ndarray:
+    return np.where(labels, 0.5 / max(labels.sum(), 1), 0.5 / max((~labels).sum(), 1))
+
+
+def fit_briefly(rows: Rows, labels: np.ndarray, width: int, ridge: float, steps: int = 60) -> np.ndarray:
     """Weights, the last one being the offset; classes weigh the same. Adam on all rows at once."""
     weights, mean, square = (np.zeros(width + 1, dtype=np.float64) for _ in range(3))
-    share = np.where(labels, 0.5 / max(labels.sum(), 1), 0.5 / max((~labels).sum(), 1))
+    share = _class_shares(labels)
     owner = np.repeat(np.arange(len(labels)), np.diff(rows.bounds))
     for step in range(1, steps + 1):
         off = (sigmoid(rows.dot(weights) + weights[-1]) - labels) * share
@@ -64,6 +69,50 @@ def _fitted(rows: Rows, labels: np.ndarray, width: int, steps: int, ridge: float
     return weights
 
 
+def _downhill(slope: np.ndarray, moves: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """The slope times the inverse curvature that the latest moves and their changes of slope show."""
+    if not moves:
+        return slope / np.linalg.norm(slope)
+    way, taken = slope.copy(), []
+    for move, change in reversed(moves):
+        taken.append((move @ way) / (move @ change))
+        way -= taken[-1] * change
+    move, change = moves[-1]
+    way *= (move @ change) / (change @ change)
+    for (move, change), part in zip(moves, reversed(taken)):
+        way += (part - (change @ way) / (move @ change)) * move
+    return way
+
+
+def fit_fully(rows: Rows, labels: np.ndarray, width: int, ridge: float, settled: float = 1e-3) -> np.ndarray:
+    """Like ``fit_briefly``, but until the slope is ``settled`` times the first one (L-BFGS)."""
+    share, sign = _class_shares(labels), np.where(labels, 1.0, -1.0)
+    owner = np.repeat(np.arange(len(labels)), np.diff(rows.bounds))
+
+    def loss(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        sums = sign * (rows.dot(weights) + weights[-1])
+        off = -sign * sigmoid(-sums) * share
+        slope = np.bincount(rows.ids, weights=off[owner] * rows.values, minlength=width + 1) + ridge * weights
+        slope[-1] = off.sum()
+        return float(share @ np.logaddexp(0, -sums) + ridge / 2 * (weights[:-1] @ weights[:-1])), slope
+
+    weights, moves = np.zeros(width + 1), []
+    now, slope = loss(weights)
+    enough = settled * np.linalg.norm(slope)
+    while np.linalg.norm(slope) > enough:
+        way, step = _downhill(slope, moves), 1.0
+        after, steeper = loss(weights - way)
+        while after > now - 1e-4 * step * (slope @ way) and step > 1e-9:
+            step /= 2
+            after, steeper = loss(weights - step * way)
+        if after >= now:  # as low as the numbers' precision allows
+            break
+        if (steeper - slope) @ way < 0:
+            moves = [*moves[-9:], (-step * way, steeper - slope)]
+        weights, now, slope = weights - step * way, after, steeper
+    return weights
+
+
 def _calibrated(sums: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     """Slope and offset that fit held-out labels best (Platt's scaling, with his smoothed targets)."""
     good, bad = labels.sum(), (~labels).sum()
@@ -79,7 +128,12 @@ def _calibrated(sums: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
 
 
 def train(
-    rows: Rows, labels: np.ndarray, width: int, steps: int = 60, ridge: float = 1e-6, extra: tuple[Rows, np.ndarray] | None = None
+    rows: Rows,
+    labels: np.ndarray,
+    width: int,
+    fit: Callable[[Rows, np.ndarray, int, float], np.ndarray] = fit_briefly,
+    ridge: float = 1e-6,
+    extra: tuple[Rows, np.ndarray] | None = None,
 ) -> Model:
     """Fit on four fifths of the rows and calibrate on the rest, every fifth row.
 
@@ -95,6 +149,6 @@ def train(
     seen, told = rows.take(np.flatnonzero(~held)), labels[~held]
     if extra:
         seen, told = stacked([seen, extra[0]]), np.concatenate([told, extra[1]])
-    weights = _fitted(seen, told, width, steps, ridge)
+    weights = fit(seen, told, width, ridge)
     slope, offset = _calibrated(rows.take(np.flatnonzero(held)).dot(weights) + weights[-1], labels[held])
     return Model(weights[:-1].astype(np.float32), slope, offset + slope * weights[-1])

@@ -156,3 +156,21 @@ def test_co_training_judges_documents_it_has_no_label_for(spark):
     held_out = [r for r in scored if r["doc_id"] is not None and 100 <= r["doc_id"] < 300]
     assert np.mean([r["kept"] == (r["doc_id"] % 2 == 0) for r in held_out]) > 0.95
     assert {r["score"] for r in co_train(docs, labels.limit(0)).collect()} == {0.5}
+
+
+def test_a_few_telling_words_in_a_long_text_count(spark):
+    """Made-up texts: every fourth one holds three rude words among 200."""
+    rng = random.Random(4)
+    plain = ["".join(rng.choices("aeioulnrst", k=rng.randrange(2, 9))) for _ in range(300)]
+    rude = "zkwub gfyxx qqpod vjhmm".split()
+    rows = []
+    for i in range(1000):
+        words = rng.choices(plain, k=200)
+        for at in rng.sample(range(200), 0 if i % 4 else 3):
+            words[at] = rng.choice(rude)
+        rows.append((i, " ".join(words), "en", "web", 1200))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars int")
+    labels = spark.createDataFrame([(i, i % 4 > 0) for i in range(700)], "doc_id long, good boolean")
+    kept = {r["doc_id"]: r["kept"] for r in co_train(docs, labels).collect()}
+    assert np.mean([kept[i] for i in range(700, 1000) if i % 4 == 0]) < 0.1
+    assert np.mean([kept[i] for i in range(700, 1000) if i % 4]) > 0.95
