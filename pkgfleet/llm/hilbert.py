@@ -49,15 +49,30 @@ def hilbert_index(bins: np.ndarray, bits: int) -> np.ndarray:
     return place
 
 
-def _number(name: str, kind: str) -> Column:
-    """A number in the order of the column; strings by their first six bytes, null first."""
+def _ordered(name: str, kind: str) -> Column:
+    """A value in the order of the column, null first: bytes for strings, else a number."""
     if kind != "string":
         return F.coalesce(F.col(name).cast("double"), F.lit(float("-inf")))
-    start = F.rpad(F.hex(F.substring(F.col(name).cast("binary"), 1, 6)), 12, "0")
-    return F.coalesce(F.conv(start, 16, 10).cast("double"), F.lit(-1.0))
+    return F.coalesce(F.concat(F.lit("_"), F.col(name)), F.lit("")).cast("binary")
 
 
-def _bin(value: Column, edges: Sequence[float]) -> Column:
+def _edges(docs: DataFrame, value: Column, bins: int) -> list[bytes]:
+    """The values at which the rows, in order of ``value``, pass from one of ``bins`` equal parts to the next."""
+    counts = docs.groupBy(value.alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+    counts = stored(counts.repartitionByRange("_value").withColumn("_part", F.spark_partition_id()), "hilbert-values")
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each range partition.
+    starts = counts.groupBy("_part").agg(F.sum("_rows").alias("_sum"))
+    starts = starts.select(
+        "_part", F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"), F.sum("_sum").over(Window.partitionBy()).alias("_all")
+    )
+    upto = F.col("_before") + F.sum("_rows").over(Window.partitionBy("_part").orderBy("_value"))
+    passed = counts.join(F.broadcast(starts), "_part").withColumn("_upto", upto)
+    passed = passed.where(F.expr(f"_upto * {bins} div _all > (_upto - _rows) * {bins} div _all"))
+    return [bytes(r["_value"]) for r in passed.select("_value").collect()]  # at most ``bins`` rows
+
+
+def _bin(value: Column, edges: Sequence[float] | Sequence[bytes]) -> Column:
     return reduce(lambda a, edge: a + (value > edge).cast("int"), sorted(set(edges)), F.lit(0))
 
 
@@ -74,15 +89,17 @@ def hilbert_shards(
     """
     docs = docs.drop("curve", "shard", "slot")
     types = dict(docs.dtypes)
-    numbers = {f"_{i}": _number(name, types[name]) for i, name in enumerate(columns)}
+    values = {f"_{i}": _ordered(name, types[name]) for i, name in enumerate(columns)}
+    numbers = [k for k, name in zip(values, columns) if types[name] != "string"]
     parts = [k / (1 << bits) for k in range(1, 1 << bits)]
-    found = docs.select([c.alias(k) for k, c in numbers.items()]).approxQuantile(list(numbers), parts, 0.5 / (1 << bits))
+    found = dict(zip(numbers, docs.select([values[k].alias(k) for k in numbers]).approxQuantile(numbers, parts, 0.5 / (1 << bits))))
+    found |= {k: _edges(docs, value, 1 << bits) for k, value in values.items() if k not in numbers}
 
     @F.pandas_udf("long")
     def place(bins: pd.DataFrame) -> pd.Series:
         return pd.Series(hilbert_index(bins.to_numpy().T, bits))
 
-    bins = F.struct(*(_bin(value, edges).alias(k) for (k, value), edges in zip(numbers.items(), found)))
+    bins = F.struct(*(_bin(value, found[k]).alias(k) for k, value in values.items()))
     ordered = stored(
         docs.withColumn("curve", place(bins))
         .repartitionByRange("curve", F.xxhash64(id_col))

@@ -117,6 +117,16 @@ def test_shards_are_even_and_slots_have_no_gaps(spark):
     assert hilbert_shards(docs.limit(0), 7).count() == 0
 
 
+def test_strings_with_a_common_beginning_are_kept_apart(spark):
+    rows = [(i, f"common_crawl_{2017 + i * 7 % 8}" if i % 9 else None, 5) for i in range(900)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, n_chars int")
+    for columns in (["source", "n_chars"], ["source"]):
+        sources = defaultdict(set)
+        for r in hilbert_shards(docs, 9, columns).collect():
+            sources[r["shard"]].add(r["source"])
+        assert len(sources) == 9 and max(map(len, sources.values())) <= 2
+
+
 def _labelled(n: int) -> list[tuple]:
     """Made-up texts: even ids are plain sentences, odd ones shop slogans."""
     rng = random.Random(9)
