@@ -14,7 +14,10 @@ from pyspark.sql import functions as F
 from pkgfleet.llm.bpe import encode_and_decode
 from pkgfleet.llm.cotraining import co_train
 from pkgfleet.llm.hilbert import hilbert_shards
+from pkgfleet.llm.infill import fill_in_middle, original_text
 from pkgfleet.llm.jaccard import ngram_jaccard_join
+from pkgfleet.llm.lexical import ranked_search
+from pkgfleet.llm.minhash import minhash_near_duplicates
 from pkgfleet.llm.mixing import plan_mix
 from pkgfleet.llm.quality import COUNTS, judge_quality
 from pkgfleet.llm.radix import exact_duplicates, folded
@@ -102,3 +105,30 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     """What the archives say of each page after writing all pages and reading them back through the index."""
     pages = _table(spark, folder, "pages").select("page_id", "url", "html")
     return read_pages(write_archive(pages), pages).drop("payload")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find passages that leaked into the corpus."""
+    docs, items = _table(spark, folder, "documents"), _table(spark, folder, "benchmark")
+    return ranked_search(docs, items).select("item_id", "rank", "doc_id", "score")
+
+
+def infill_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document was cut for fill-in-the-middle training, with digests of the example and of the text restored from it."""
+    made = fill_in_middle(_table(spark, folder, "documents").select("doc_id", "text"))
+    return made.select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        _sha256(F.col("example")).alias("output_sha256"),
+        _sha256(original_text(F.col("example"), F.col("form"))).alias("restored_sha256"),
+    )
+
+
+def word_pair_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies each document belongs to and whether it stays: 2-word shingles, similarity 0.8 or more."""
+    members = minhash_near_duplicates(_table(spark, folder, "documents").select("doc_id", "text"))
+    kept = F.col("id").eqNullSafe(F.col("component"))
+    return members.select(F.col("id").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"), kept.alias("kept"))
