@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pkgfleet.functions.counting import distinct_counts
@@ -53,3 +53,18 @@ def audit_daily_activity(cat: Catalog) -> DataFrame:
             F.coalesce("versions", F.lit(0)).cast("long").alias("versions"),
         )
     )
+
+
+def install_periods(cat: Catalog) -> DataFrame:
+    """From when until when each environment held each version; ``removed_at`` is null while it still does.
+
+    A pair's rows count in the order of their time, then ``audit_id``; only rows that change whether it is installed matter.
+    """
+    in_order = Window.partitionBy("env_id", "version_id").orderBy("action_timestamp", "audit_id")
+    rows = cat.install_audit_log.where(F.col("action_timestamp").isNotNull()).withColumn("_on", F.col("action").eqNullSafe("INSTALLED"))
+    changes = rows.withColumn("_was_on", F.lag("_on", 1, False).over(in_order)).where("_on != _was_on")
+    return (
+        changes.withColumn("removed_at", F.lead("action_timestamp").over(in_order))
+        .where("_on")
+        .select(F.col("audit_id").alias("installed_audit_id"), "env_id", "version_id", F.col("action_timestamp").alias("installed_at"), "removed_at")
+    )

@@ -53,7 +53,7 @@ def key_violations(cat: Catalog) -> DataFrame:
     return _union(parts)
 
 
-def _column_rules(table: str) -> list[tuple[str, str, F.Column]]:
+def column_rules(table: str) -> list[tuple[str, str, F.Column]]:
     """(column, rule, failing condition) for one table."""
     rules = []
     nullable = NULLABLE.get(table, set())
@@ -73,7 +73,7 @@ def _failed_rules(table: str) -> F.Column:
     """Array of ``struct(column_name, rule)`` a row breaks (empty when clean)."""
     checks = [
         F.when(cond, F.struct(F.lit(col).alias("column_name"), F.lit(rule).alias("rule")))
-        for col, rule, cond in _column_rules(table)
+        for col, rule, cond in column_rules(table)
     ]
     return F.filter(F.array(*checks), lambda x: x.isNotNull())
 
@@ -95,7 +95,7 @@ def column_violations(cat: Catalog) -> DataFrame:
     return _union(parts).distinct()
 
 
-def _orphan_flags(cat: Catalog, table: str) -> DataFrame:
+def orphan_flags(cat: Catalog, table: str) -> DataFrame:
     """The table with one boolean ``_orphan_<column>`` per foreign key it holds."""
     df = cat.table(table)
     for child, col, parent, pcol in FOREIGN_KEYS:
@@ -164,7 +164,7 @@ def screen_dependencies(cat: Catalog) -> DataFrame:
 
 def flagged_rows(cat: Catalog, table: str) -> DataFrame:
     """The stored rows of ``table`` with ``_rules``: every rule each row breaks (empty when clean)."""
-    df = _orphan_flags(cat, table)
+    df = orphan_flags(cat, table)
     rule_cols: list[F.Column] = []
     # Duplicate keys: the row's primary key or a unique text value is shared with
     # another row. Only keys held twice are joined back; nulls never match.
@@ -187,7 +187,7 @@ def flagged_rows(cat: Catalog, table: str) -> DataFrame:
         dup = dup | F.col(f"_dup{i}").isNotNull()
     rule_cols.append(F.when(dup, F.lit("DUPLICATE_KEY")))
     for rule in ("NOT_NULL", "TOO_LONG", "PAIR_ORDER"):
-        conds = [cond for _, r, cond in _column_rules(table) if r == rule]
+        conds = [cond for _, r, cond in column_rules(table) if r == rule]
         if conds:
             rule_cols.append(F.when(reduce(lambda a, b: a | b, conds), F.lit(rule)))
     orphan = [F.col(f"_orphan_{col}") for child, col, _, _ in FOREIGN_KEYS if child == table]

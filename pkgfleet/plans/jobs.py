@@ -10,11 +10,14 @@ persisted.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce, wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pkgfleet.operators import audit as audit_ops
-from pkgfleet.operators import feeds, graph, integrity, provisioning, replay, reports
+from pkgfleet.operators import admission, feeds, graph, integrity, provisioning, replay, reports, upkeep
 from pkgfleet.schema import SNAPSHOT_TABLES
 from pkgfleet.sources.catalog import Catalog, load_catalog, table_path, table_row_counts, write_table
 from pkgfleet.sources.locations import fresh_location, join_path, materialize
@@ -29,63 +32,33 @@ def _read(spark: SparkSession, location: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(location, name))
 
 
-# --- plain reports ----------------------------------------------------------
-
-
-def search_descriptions(spark: SparkSession, location: str) -> DataFrame:
-    return reports.search_descriptions(_catalog(spark, location))
-
-
-def search_names(spark: SparkSession, location: str) -> DataFrame:
-    return reports.search_names(_catalog(spark, location))
-
-
-def versions_released_between(spark: SparkSession, location: str) -> DataFrame:
-    return reports.versions_released_between(_catalog(spark, location))
-
-
-def installs_of_environment(spark: SparkSession, location: str) -> DataFrame:
-    return reports.installs_of_environment(_catalog(spark, location))
-
-
-def environments_by_name(spark: SparkSession, location: str) -> DataFrame:
-    return reports.environments_by_name(_catalog(spark, location))
-
+def _report(operator: Callable[[Catalog], DataFrame]) -> Callable[[SparkSession, str], DataFrame]:
+    """The job that applies ``operator`` with its default parameters to the stored catalog."""
 
-def versions_by_number(spark: SparkSession, location: str) -> DataFrame:
-    return reports.versions_by_number(_catalog(spark, location))
+    @wraps(operator, assigned=("__doc__", "__name__"))
+    def job(spark: SparkSession, location: str) -> DataFrame:
+        return operator(_catalog(spark, location))
 
+    return job
 
-def install_counts(spark: SparkSession, location: str) -> DataFrame:
-    return reports.install_counts(_catalog(spark, location))
 
-
-def oversized_environments(spark: SparkSession, location: str) -> DataFrame:
-    return reports.oversized_environments(_catalog(spark, location))
-
-
-def common_versions(spark: SparkSession, location: str) -> DataFrame:
-    return reports.common_versions(_catalog(spark, location))
-
-
-def versions_only_in(spark: SparkSession, location: str) -> DataFrame:
-    return reports.versions_only_in(_catalog(spark, location))
-
-
-def standalone_versions(spark: SparkSession, location: str) -> DataFrame:
-    return reports.standalone_versions(_catalog(spark, location))
-
-
-def most_versioned_packages(spark: SparkSession, location: str) -> DataFrame:
-    return reports.most_versioned_packages(_catalog(spark, location))
-
-
-def installed_packages(spark: SparkSession, location: str) -> DataFrame:
-    return reports.installed_packages(_catalog(spark, location))
+# --- plain reports ----------------------------------------------------------
 
 
-def versions_in_every_environment(spark: SparkSession, location: str) -> DataFrame:
-    return reports.versions_in_every_environment(_catalog(spark, location))
+search_descriptions = _report(reports.search_descriptions)
+search_names = _report(reports.search_names)
+versions_released_between = _report(reports.versions_released_between)
+installs_of_environment = _report(reports.installs_of_environment)
+environments_by_name = _report(reports.environments_by_name)
+versions_by_number = _report(reports.versions_by_number)
+install_counts = _report(reports.install_counts)
+oversized_environments = _report(reports.oversized_environments)
+common_versions = _report(reports.common_versions)
+versions_only_in = _report(reports.versions_only_in)
+standalone_versions = _report(reports.standalone_versions)
+most_versioned_packages = _report(reports.most_versioned_packages)
+installed_packages = _report(reports.installed_packages)
+versions_in_every_environment = _report(reports.versions_in_every_environment)
 
 
 def environment_summary(spark: SparkSession, location: str) -> DataFrame:
@@ -94,123 +67,42 @@ def environment_summary(spark: SparkSession, location: str) -> DataFrame:
     return out
 
 
-def active_conflicts(spark: SparkSession, location: str) -> DataFrame:
-    return reports.active_conflicts(_catalog(spark, location))
-
-
-def outdated_installs(spark: SparkSession, location: str) -> DataFrame:
-    return reports.outdated_installs(_catalog(spark, location))
-
-
-def outdated_by_user(spark: SparkSession, location: str) -> DataFrame:
-    return reports.outdated_by_user(_catalog(spark, location))
-
-
-def install_rollup(spark: SparkSession, location: str) -> DataFrame:
-    return reports.install_rollup(_catalog(spark, location))
-
-
-def max_ids(spark: SparkSession, location: str) -> DataFrame:
-    return reports.max_ids(_catalog(spark, location))
-
-
-def environment_health(spark: SparkSession, location: str) -> DataFrame:
-    return reports.environment_health(_catalog(spark, location))
-
-
-def package_install_reach(spark: SparkSession, location: str) -> DataFrame:
-    return reports.package_install_reach(_catalog(spark, location))
-
-
-def approx_package_reach(spark: SparkSession, location: str) -> DataFrame:
-    return reports.approx_package_reach(_catalog(spark, location))
-
-
-def approx_environment_size_quantiles(spark: SparkSession, location: str) -> DataFrame:
-    return reports.approx_environment_size_quantiles(_catalog(spark, location))
-
-
-def latest_versions(spark: SparkSession, location: str) -> DataFrame:
-    return reports.latest_versions(_catalog(spark, location))
-
-
-def snapshot_conflicts(spark: SparkSession, location: str) -> DataFrame:
-    return reports.snapshot_conflicts(_catalog(spark, location))
-
-
-def upgrade_candidates(spark: SparkSession, location: str) -> DataFrame:
-    return reports.upgrade_candidates(_catalog(spark, location))
-
-
-def list_environments(spark: SparkSession, location: str) -> DataFrame:
-    return reports.list_environments(_catalog(spark, location))
-
-
-def list_versions(spark: SparkSession, location: str) -> DataFrame:
-    return reports.list_versions(_catalog(spark, location))
-
-
-def installs_as_of(spark: SparkSession, location: str) -> DataFrame:
-    return audit_ops.installs_as_of(_catalog(spark, location))
-
-
-def audit_daily_activity(spark: SparkSession, location: str) -> DataFrame:
-    return audit_ops.audit_daily_activity(_catalog(spark, location))
-
-
-def conflict_components(spark: SparkSession, location: str) -> DataFrame:
-    return replay.conflict_components(_catalog(spark, location))
-
-
-def conflicting_candidates(spark: SparkSession, location: str) -> DataFrame:
-    return replay.conflicting_candidates(_catalog(spark, location))
+active_conflicts = _report(reports.active_conflicts)
+outdated_installs = _report(reports.outdated_installs)
+outdated_by_user = _report(reports.outdated_by_user)
+install_rollup = _report(reports.install_rollup)
+max_ids = _report(reports.max_ids)
+environment_health = _report(reports.environment_health)
+package_install_reach = _report(reports.package_install_reach)
+approx_package_reach = _report(reports.approx_package_reach)
+approx_environment_size_quantiles = _report(reports.approx_environment_size_quantiles)
+latest_versions = _report(reports.latest_versions)
+snapshot_conflicts = _report(reports.snapshot_conflicts)
+upgrade_candidates = _report(reports.upgrade_candidates)
+list_environments = _report(reports.list_environments)
+list_versions = _report(reports.list_versions)
+installs_as_of = _report(audit_ops.installs_as_of)
+audit_daily_activity = _report(audit_ops.audit_daily_activity)
+install_periods = _report(audit_ops.install_periods)
+conflict_components = _report(replay.conflict_components)
+conflicting_candidates = _report(replay.conflicting_candidates)
 
 
 # --- graph ------------------------------------------------------------------
 
 
-def dependency_edges(spark: SparkSession, location: str) -> DataFrame:
-    return graph.dependency_edges(_catalog(spark, location))
-
-
-def package_popularity(spark: SparkSession, location: str) -> DataFrame:
-    return graph.package_popularity(_catalog(spark, location))
-
-
-def dependency_closure(spark: SparkSession, location: str) -> DataFrame:
-    return graph.dependency_closure(_catalog(spark, location))
-
-
-def all_dependency_closures(spark: SparkSession, location: str) -> DataFrame:
-    return graph.all_dependency_closures(_catalog(spark, location))
-
-
-def closure_depths(spark: SparkSession, location: str) -> DataFrame:
-    return graph.closure_depths(_catalog(spark, location))
-
-
-def reverse_dependency_closure(spark: SparkSession, location: str) -> DataFrame:
-    return graph.reverse_dependency_closure(_catalog(spark, location))
-
-
-def cyclic_packages(spark: SparkSession, location: str) -> DataFrame:
-    return graph.cyclic_packages(_catalog(spark, location))
-
-
-def transitive_dependents(spark: SparkSession, location: str) -> DataFrame:
-    return graph.transitive_dependents(_catalog(spark, location))
-
-
-def unmet_dependencies(spark: SparkSession, location: str) -> DataFrame:
-    return graph.unmet_dependencies(_catalog(spark, location))
-
-
-def transitive_unmet_dependencies(spark: SparkSession, location: str) -> DataFrame:
-    return graph.transitive_unmet_dependencies(_catalog(spark, location))
-
-
-def graph_links(spark: SparkSession, location: str) -> DataFrame:
-    return graph.graph_links(_catalog(spark, location))
+dependency_edges = _report(graph.dependency_edges)
+package_popularity = _report(graph.package_popularity)
+dependency_closure = _report(graph.dependency_closure)
+all_dependency_closures = _report(graph.all_dependency_closures)
+closure_depths = _report(graph.closure_depths)
+reverse_dependency_closure = _report(graph.reverse_dependency_closure)
+cyclic_packages = _report(graph.cyclic_packages)
+package_build_order = _report(graph.package_build_order)
+transitive_dependents = _report(graph.transitive_dependents)
+unmet_dependencies = _report(graph.unmet_dependencies)
+transitive_unmet_dependencies = _report(graph.transitive_unmet_dependencies)
+graph_links = _report(graph.graph_links)
 
 
 def graph_nodes(spark: SparkSession, location: str) -> DataFrame:
@@ -225,20 +117,10 @@ def graph_nodes(spark: SparkSession, location: str) -> DataFrame:
 # --- integrity and loading ----------------------------------------------------
 
 
-def key_violations(spark: SparkSession, location: str) -> DataFrame:
-    return integrity.key_violations(_catalog(spark, location))
-
-
-def column_violations(spark: SparkSession, location: str) -> DataFrame:
-    return integrity.column_violations(_catalog(spark, location))
-
-
-def orphan_rows(spark: SparkSession, location: str) -> DataFrame:
-    return integrity.orphan_rows(_catalog(spark, location))
-
-
-def canonical_conflicts(spark: SparkSession, location: str) -> DataFrame:
-    return integrity.canonical_conflicts(_catalog(spark, location))
+key_violations = _report(integrity.key_violations)
+column_violations = _report(integrity.column_violations)
+orphan_rows = _report(integrity.orphan_rows)
+canonical_conflicts = _report(integrity.canonical_conflicts)
 
 
 def screen_dependencies(spark: SparkSession, location: str) -> DataFrame:
@@ -273,6 +155,21 @@ def validate_catalog(spark: SparkSession, location: str) -> DataFrame:
     return integrity.validate_counts(flagged)
 
 
+def import_catalog(spark: SparkSession, location: str) -> DataFrame:
+    """Loads the raw tables row by row as the schema and its triggers would; counts rows per outcome.
+
+    Admitted rows form a catalog that breaks no rule; refused rows are kept with their table and outcome.
+    """
+    judged = admission.judge_rows(_catalog(spark, location))
+    out = fresh_location(spark, "imported")
+    for table, rows in judged.items():
+        write_table(rows.where("outcome = 'ADMITTED'").drop("outcome"), join_path(out, "admitted"), table)
+        refused = rows.where("outcome != 'ADMITTED'").withColumn("table_name", F.lit(table))
+        write_table(refused, join_path(out, "quarantine"), table)
+    counts = [rows.groupBy(F.lit(table).alias("table_name"), "outcome").agg(F.count(F.lit(1)).alias("n_rows")) for table, rows in judged.items()]
+    return reduce(DataFrame.unionByName, counts)
+
+
 def load_catalog_counts(spark: SparkSession, location: str) -> DataFrame:
     """Typed scan of all twelve tables, registered for SQL; stored row counts per table."""
     return table_row_counts(_catalog(spark, location))
@@ -326,8 +223,7 @@ def quarantine_change_requests(spark: SparkSession, location: str) -> DataFrame:
     return _read(spark, out, "quarantine").select("seq", F.explode("problems").alias("problem"))
 
 
-def late_change_requests(spark: SparkSession, location: str) -> DataFrame:
-    return feeds.late_change_requests(_catalog(spark, location))
+late_change_requests = _report(feeds.late_change_requests)
 
 
 # --- applying changes ---------------------------------------------------------
@@ -421,6 +317,25 @@ def register_versions(spark: SparkSession, location: str) -> DataFrame:
     return _read(spark, out, "version_submission_verdicts")
 
 
+def _write_upkeep(spark: SparkSession, cat: Catalog, changes: upkeep.InstallChanges, name: str) -> DataFrame:
+    """Persist what an upkeep job decided, the next install table and the appended audit rows."""
+    out = fresh_location(spark, name)
+    write_table(changes.report, out, name)
+    write_table(upkeep.changed_installs(cat.environment_package, changes), out, "environment_package")
+    write_table(upkeep.change_entries(cat.install_audit_log, changes), out, "install_audit_log", mode="append")
+    return _read(spark, out, name)
+
+
+def upgrade_environments(spark: SparkSession, location: str) -> DataFrame:
+    cat = _catalog(spark, location)
+    return _write_upkeep(spark, cat, upkeep.upgrade_environments(cat), "upgrades")
+
+
+def install_missing_dependencies(spark: SparkSession, location: str) -> DataFrame:
+    cat = _catalog(spark, location)
+    return _write_upkeep(spark, cat, upkeep.install_missing_dependencies(cat), "missing_dependencies")
+
+
 def _write_reduced(spark: SparkSession, cat: Catalog, tables: tuple[str, ...], name: str) -> DataFrame:
     out = fresh_location(spark, name)
     for table in tables:
