@@ -12,7 +12,7 @@ from pkgfleet.sources.catalog import Catalog
 
 def dedupe_change_requests(cat: Catalog) -> DataFrame:
     """One row per request with copies counted, op normalized and validity flagged."""
-    req = distinct_requests(cat.change_request)
+    req = distinct_requests(cat.table("change_request"))
     valid = F.col("op").isin(INSTALL, REMOVE) & F.col("env_id").isNotNull() & F.col("version_id").isNotNull()
     return req.select("seq", "ts", "env_id", "version_id", "op", "txn_id", "copies", valid.alias("valid"))
 
@@ -24,7 +24,7 @@ def quarantine_change_requests(cat: Catalog) -> DataFrame:
 
 def request_problems(cat: Catalog) -> DataFrame:
     """Distinct requests with ``problems``: the array of every problem each has (empty when fine)."""
-    req = distinct_requests(cat.change_request)
+    req = distinct_requests(cat.table("change_request"))
     envs = cat.environment.select("env_id").distinct().withColumn("_env_ok", F.lit(True))
     vers = cat.package_version.select("version_id").distinct().withColumn("_ver_ok", F.lit(True))
     checks = [
@@ -45,7 +45,7 @@ def request_problems(cat: Catalog) -> DataFrame:
 
 def late_change_requests(cat: Catalog) -> DataFrame:
     """Requests whose timestamp is earlier than that of some request with a smaller ``seq``."""
-    req = distinct_requests(cat.change_request).where(F.col("ts").isNotNull()).select("seq", "env_id", "ts")
+    req = distinct_requests(cat.table("change_request")).where(F.col("ts").isNotNull()).select("seq", "env_id", "ts")
     with_prior = prior_max(req, "seq", "ts", "prior_max_ts")
     lag = F.floor((F.unix_micros("prior_max_ts") - F.unix_micros("ts")) / F.lit(1_000_000)).cast("long")
     return with_prior.where(F.col("ts") < F.col("prior_max_ts")).select(
@@ -66,7 +66,7 @@ def merge_conflict_reports(cat: Catalog) -> DataFrame:
     known = cat.package_version.select("version_id").distinct()
     ra, rb = F.col("version_id_a"), F.col("version_id_b")
     reported = (
-        cat.conflict_report.where(ra.isNotNull() & rb.isNotNull() & (ra != rb))
+        cat.table("conflict_report").where(ra.isNotNull() & rb.isNotNull() & (ra != rb))
         .join(known.withColumnRenamed("version_id", "version_id_a"), "version_id_a", "left_semi")
         .join(known.withColumnRenamed("version_id", "version_id_b"), "version_id_b", "left_semi")
         .select(

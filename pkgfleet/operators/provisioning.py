@@ -1,4 +1,4 @@
-"""All-or-nothing catalog writes and cascading deletes.
+"""Appends, all-or-nothing catalog writes and cascading deletes.
 
 New environments with their base installs, and new versions with their
 dependency rows, are accepted or refused per request group (``txn_id``): a
@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from pkgfleet.functions.conflicts import partner_pairs
 from pkgfleet.functions.counting import distinct_counts
-from pkgfleet.functions.sequencing import assign_ids
+from pkgfleet.functions.sequencing import assign_ids, fill_ids
 from pkgfleet.operators.audit import utc_day
+from pkgfleet.schema import DEFAULTS, SCHEMAS
 from pkgfleet.sources.catalog import Catalog
 
 
@@ -35,6 +36,35 @@ class VersionRegistration:
     dependencies: DataFrame  # rows to append to version_dependency
 
 
+def complete_rows(table: str, rows: DataFrame) -> DataFrame:
+    """``rows`` in the columns of ``table``: omitted ones take their default, explicit nulls stay null."""
+    unknown = set(rows.columns) - set(SCHEMAS[table].names)
+    if unknown:
+        raise ValueError(f"table {table} has no column {', '.join(sorted(unknown))}")
+    defaults = DEFAULTS.get(table, {})
+    return rows.select(
+        *[(F.col(f.name) if f.name in rows.columns else F.expr(defaults.get(f.name, "null"))).cast(f.dataType).alias(f.name) for f in SCHEMAS[table]]
+    )
+
+
+def append_rows(cat: Catalog, table: str, rows: DataFrame) -> Catalog:
+    """The catalog with ``rows`` added to ``table`` as they are; nothing is checked, dropped or merged."""
+    return cat.replace(**{table: cat.table(table).unionByName(complete_rows(table, rows))})
+
+
+def assign_environment_ids(cat: Catalog) -> DataFrame:
+    """``env_id, txn_id`` of environments to add: lost ones return under their own id, requested ones get new ids.
+
+    An environment is lost when installs refer to it but it is not stored; its
+    ``txn_id`` is null. New ids continue above every stored and returning id, in the order of ``txn_id``.
+    """
+    stored = cat.environment.select("env_id")
+    held = cat.environment_package.where(F.col("env_id").isNotNull()).select("env_id").distinct()
+    lost = held.join(stored, "env_id", "left_anti").withColumn("txn_id", F.lit(None).cast("long"))
+    asked = cat.table("env_setup_request").select(F.lit(None).cast("long").alias("env_id"), "txn_id").distinct()
+    return fill_ids(lost.unionByName(asked), "env_id", "txn_id", stored.agg(F.max("env_id")).scalar())
+
+
 def create_environments(cat: Catalog, requests: DataFrame | None = None) -> EnvironmentCreation:
     """Validate each requested environment group and number the created ones after the largest env_id."""
     req = requests if requests is not None else cat.table("env_setup_request")
@@ -182,3 +212,28 @@ def cascade_delete_users(cat: Catalog, users=(1,)) -> Catalog:
         environment=cat.environment.join(doomed_users, "user_id", "left_anti"),
         environment_package=cat.environment_package.join(doomed_envs, "env_id", "left_anti"),
     )
+
+
+def cascade_delete_environments(cat: Catalog, environments) -> Catalog:
+    """Delete environments with their installs."""
+    doomed = _ids(environments, "env_id", cat.spark)
+    return cat.replace(
+        environment=cat.environment.join(doomed, "env_id", "left_anti"),
+        environment_package=cat.environment_package.join(doomed, "env_id", "left_anti"),
+    )
+
+
+def cascade_delete_versions(cat: Catalog, versions=(1, 42)) -> Catalog:
+    """Delete versions with their installs, dependency rows and conflicts; their packages stay."""
+    doomed = _ids(versions, "version_id", cat.spark)
+    conflicts = cat.conflict_pair
+    for side in ("version_id_1", "version_id_2"):
+        conflicts = conflicts.join(doomed.withColumnRenamed("version_id", side), side, "left_anti")
+    return cat.replace(
+        package_version=cat.package_version.join(doomed, "version_id", "left_anti"),
+        environment_package=cat.environment_package.join(doomed, "version_id", "left_anti"),
+        version_dependency=cat.version_dependency.join(
+            doomed.withColumnRenamed("version_id", "dependent_version_id"), "dependent_version_id", "left_anti"
+        ),
+        conflict_pair=conflicts,
+    )

@@ -690,11 +690,16 @@ def _atomic_fixed_point(
     return verdicts.select("seq", "verdict"), unsettled
 
 
+def merged_installs(environment_package: DataFrame) -> DataFrame:
+    """One row per installed pair; ``is_active`` is 1 if any stored row is active, else the smallest non-null flag, else null."""
+    flag = F.when(F.max(F.col("is_active") == 1), F.lit(1)).otherwise(F.min("is_active")).cast("int")
+    return environment_package.groupBy("env_id", "version_id").agg(flag.alias("is_active"))
+
+
 def next_installs(start: DataFrame, verdicts: DataFrame, atomic: bool = False) -> DataFrame:
     """The install table after the replay: kept starting pairs plus pairs it installed.
 
-    Pairs installed by the replay get ``is_active`` 1; a kept starting pair has 1
-    if any stored row is active, else its smallest non-null flag, else null. With
+    Pairs installed by the replay get ``is_active`` 1; kept starting pairs are merged as in :func:`merged_installs`. With
     ``atomic``, an environment's requests of one ``txn_id`` took effect where its first one stands.
     """
     unit = F.col("seq")
@@ -702,9 +707,7 @@ def next_installs(start: DataFrame, verdicts: DataFrame, atomic: bool = False) -
         groups = verdicts.where("txn_id is not null").groupBy("txn_id", "env_id").agg(F.min("seq").alias("_unit"))
         verdicts = verdicts.join(groups, ["txn_id", "env_id"], "left")
         unit = F.coalesce("_unit", "seq")
-    flags = start.groupBy("env_id", "version_id").agg(
-        F.when(F.max(F.col("is_active") == 1), F.lit(1)).otherwise(F.min("is_active")).cast("int").alias("_flag"),
-    ).withColumn("_start", F.lit(True))
+    flags = merged_installs(start).withColumnRenamed("is_active", "_flag").withColumn("_start", F.lit(True))
     last = (
         verdicts.where(F.col("verdict").isin(*EFFECTIVE))
         .groupBy("env_id", "version_id")
@@ -741,7 +744,7 @@ def replay_change_requests(cat: Catalog, conflicts: ConflictIndex | None = None)
     """Every distinct request replayed in ``seq`` order; seq, env_id, version_id, op, verdict."""
     conflicts = conflicts or ConflictIndex.build(cat.conflict_pair)
     return replay_requests(
-        distinct_requests(cat.change_request),
+        distinct_requests(cat.table("change_request")),
         cat.environment_package,
         cat.environment,
         cat.package_version,
@@ -751,7 +754,7 @@ def replay_change_requests(cat: Catalog, conflicts: ConflictIndex | None = None)
 
 def apply_installs(cat: Catalog) -> DataFrame:
     """Best-effort bulk install of the INSTALL requests alone; removals are ignored."""
-    reqs = distinct_requests(cat.change_request).where(F.col("op") == INSTALL)
+    reqs = distinct_requests(cat.table("change_request")).where(F.col("op") == INSTALL)
     return replay_requests(
         reqs, cat.environment_package, cat.environment, cat.package_version, ConflictIndex.build(cat.conflict_pair)
     )
@@ -759,14 +762,14 @@ def apply_installs(cat: Catalog) -> DataFrame:
 
 def apply_removals(cat: Catalog) -> DataFrame:
     """Uninstall the REMOVE requests alone, with no check for versions that still need them."""
-    reqs = distinct_requests(cat.change_request).where(F.col("op") == REMOVE)
+    reqs = distinct_requests(cat.table("change_request")).where(F.col("op") == REMOVE)
     return replay_requests(reqs, cat.environment_package, cat.environment, cat.package_version, None)
 
 
 def apply_atomic_installs(cat: Catalog) -> DataFrame:
     """Replay in which requests sharing an environment and ``txn_id`` succeed or fail together."""
     return replay_atomic_requests(
-        distinct_requests(cat.change_request),
+        distinct_requests(cat.table("change_request")),
         cat.environment_package,
         cat.environment,
         cat.package_version,
@@ -811,7 +814,7 @@ def conflict_components(cat: Catalog) -> DataFrame:
 def conflicting_candidates(cat: Catalog) -> DataFrame:
     """Dry run of the conflict check against the stored snapshot; candidates are not compared with each other."""
     cands = (
-        cat.change_request.where((normalized_op("op") == INSTALL) & F.col("env_id").isNotNull() & F.col("version_id").isNotNull())
+        cat.table("change_request").where((normalized_op("op") == INSTALL) & F.col("env_id").isNotNull() & F.col("version_id").isNotNull())
         .select("env_id", "version_id")
         .distinct()
     )

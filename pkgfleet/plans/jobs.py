@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pkgfleet.operators import audit as audit_ops
-from pkgfleet.operators import admission, feeds, graph, integrity, provisioning, replay, reports, upkeep
-from pkgfleet.schema import SNAPSHOT_TABLES
-from pkgfleet.sources.catalog import Catalog, load_catalog, table_path, table_row_counts, write_table
+from pkgfleet.operators import admission, advance, feeds, graph, integrity, provisioning, replay, reports, upkeep
+from pkgfleet.schema import FEED_TABLES, SCHEMAS, SNAPSHOT_TABLES
+from pkgfleet.sources.catalog import Catalog, load_catalog, read_table, table_path, table_row_counts, write_table
 from pkgfleet.sources.locations import fresh_location, join_path, materialize
 from pkgfleet.sources.versions import latest_complete, new_version
 
@@ -336,6 +336,9 @@ def install_missing_dependencies(spark: SparkSession, location: str) -> DataFram
     return _write_upkeep(spark, cat, upkeep.install_missing_dependencies(cat), "missing_dependencies")
 
 
+assign_environment_ids = _report(provisioning.assign_environment_ids)
+
+
 def _write_reduced(spark: SparkSession, cat: Catalog, tables: tuple[str, ...], name: str) -> DataFrame:
     out = fresh_location(spark, name)
     for table in tables:
@@ -358,6 +361,33 @@ def cascade_delete_users(spark: SparkSession, location: str) -> DataFrame:
     return _write_reduced(spark, cat, tables, "without_users")
 
 
+def cascade_delete_environments_and_versions(spark: SparkSession, location: str) -> DataFrame:
+    """Deletes the newest environment and two versions."""
+    cat = _catalog(spark, location)
+    newest = cat.environment.agg(F.max("env_id").alias("env_id"))
+    cat = provisioning.cascade_delete_versions(provisioning.cascade_delete_environments(cat, newest))
+    tables = ("environment", "package_version", "environment_package", "version_dependency", "conflict_pair", "install_audit_log")
+    return _write_reduced(spark, cat, tables, "without_environments_and_versions")
+
+
+def advance_catalog(spark: SparkSession, location: str, feed_location: str | None = None, target: str | None = None) -> DataFrame:
+    """Applies all change feeds to the stored catalog and writes the next one as the newest version below ``target``.
+
+    ``feed_location`` is where the feeds are, by default beside the catalog. ``latest_reload`` gives the
+    folder written, which every job that needs no feed, and the next run, can read.
+    """
+    cat = _catalog(spark, location)
+    if feed_location is not None:
+        cat = cat.replace(**{name: read_table(spark, feed_location, name) for name in FEED_TABLES})
+    moved = advance.apply_feeds(cat)
+    version = new_version(target or fresh_location(spark, "next_catalog"))
+    for table in SNAPSHOT_TABLES:
+        write_table(moved.table(table).select(SCHEMAS[table].names), version, table)
+    after = table_row_counts(load_catalog(spark, version, register=False), SNAPSHOT_TABLES).withColumnRenamed("row_count", "rows_after")
+    before = table_row_counts(cat, SNAPSHOT_TABLES).withColumnRenamed("row_count", "rows_before")
+    return before.join(after, "table_name")
+
+
 # --- streaming ----------------------------------------------------------------
 
 

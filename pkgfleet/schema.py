@@ -136,6 +136,12 @@ NULLABLE = {
     "install_audit_log": {"action_timestamp"},
 }
 
+# SQL for the values of columns that a new row leaves out; any other omitted column is null.
+DEFAULTS: dict[str, dict[str, str]] = {
+    "environment_package": {"is_active": "1"},
+    "install_audit_log": {"action_timestamp": "current_timestamp()"},
+}
+
 # Maximum text lengths in characters (VARCHAR sizes of the catalog).
 MAX_LENGTH: dict[str, dict[str, int]] = {
     "app_user": {"username": 100, "email": 255},

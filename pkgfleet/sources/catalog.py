@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ByteType, IntegerType, LongType, ShortType, StructType
 
-from pkgfleet.schema import ALL_TABLES, SCHEMAS, SNAPSHOT_TABLES
+from pkgfleet.schema import ALL_TABLES, FEED_TABLES, SCHEMAS, SNAPSHOT_TABLES
 from pkgfleet.sources.locations import join_path
+from pkgfleet.sources.versions import exists
 
 # Stored types that widen losslessly to a declared type.
 _WIDENS_TO = {
@@ -116,8 +117,12 @@ def load_catalog(
     feeds: bool = True,
     register: bool = True,
 ) -> Catalog:
-    """Typed scan of the catalog at ``location`` (one ``<table>.<fmt>`` per table)."""
-    names = ALL_TABLES if feeds else SNAPSHOT_TABLES
+    """Typed scan of the catalog at ``location`` (one ``<table>.<fmt>`` per table).
+
+    A feed that is not stored there stays out of the catalog; using it raises ``KeyError``.
+    """
+    stored = [name for name in FEED_TABLES if feeds and exists(spark, table_path(location, name, fmt))]
+    names = (*SNAPSHOT_TABLES, *stored)
     tables = {name: read_table(spark, location, name, fmt) for name in names}
     cat = Catalog(**tables, location=location)
     if register:

@@ -22,6 +22,11 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
 def children(spark: SparkSession, root: str, prefix: str) -> list[str]:
     """Names of the sub-folders of ``root`` starting with ``prefix``, sorted."""
     fs, p = _fs(spark, root)

@@ -1,5 +1,6 @@
 """Streaming jobs: resume after a stop with no lost and no repeated request, and agree with batch results."""
 
+import datetime as dt
 import os
 import tempfile
 
@@ -12,7 +13,7 @@ from pkgfleet.operators import replay
 from pkgfleet.schema import ALL_TABLES
 from pkgfleet.sources.catalog import load_catalog
 from pkgfleet.streaming.changes import current_installs, run_change_stream, stream_audit, stream_verdicts
-from pkgfleet.streaming.hourly import hourly_counts_result, run_hourly_counts
+from pkgfleet.streaming.hourly import closed_windows, hourly_counts_result, open_windows, run_hourly_counts
 
 
 def _split_feed(source: str, parts: int):
@@ -51,7 +52,7 @@ def test_change_stream_resumes_without_loss_or_repeats(spark, snapshot_every):
     whole = load_catalog(spark, folder)
     batch = replay.replay_change_requests(whole)
     assert rows == {r["seq"]: r["verdict"] for r in batch.collect()}
-    final = {(r["env_id"], r["version_id"], r["is_active"]) for r in current_installs(spark, whole, out).collect()}
+    final = {(r["env_id"], r["version_id"], r["is_active"]) for r in current_installs(spark, out).collect()}
     want = {(r["env_id"], r["version_id"], r["is_active"]) for r in replay.next_installs(whole.environment_package, batch).collect()}
     assert final == want
     audit = stream_audit(spark, out)
@@ -65,10 +66,16 @@ def test_hourly_counts_resume_and_match_batch(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _add_chunk(folder, chunks, 0)
     run_hourly_counts(spark, folder, out, max_files_per_trigger=1)
+    early = {tuple(r) for r in closed_windows(spark, out).collect()}
     _add_chunk(folder, chunks, 1)
     _add_chunk(folder, chunks, 2)
     run_hourly_counts(spark, folder, out, max_files_per_trigger=1)
-    got = {(r["window_start"], r["op"]): r["n"] for r in hourly_counts_result(spark, out).collect()}
+    rows = hourly_counts_result(spark, out).collect()
+    got = {(r["window_start"], r["op"]): r["n"] for r in rows}
+    assert len(got) == len(rows), "a window was written twice"
+    assert early and early < {tuple(r) for r in closed_windows(spark, out).collect()}
+    # The newest request keeps every window of the last 73 hours open.
+    assert {r["window_start"] for r in open_windows(spark, out).collect()} == {w for w, _ in got if w > max(got)[0] - dt.timedelta(hours=74)}
     feed = load_catalog(spark, folder).change_request
     op = F.upper(F.trim("op"))
     want = (
