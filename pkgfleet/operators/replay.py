@@ -9,34 +9,18 @@ installed. A REMOVE drops the pair if present.
 How the replay runs without any environment becoming one sequential task:
 
 * Verdicts that need no state (bad op, unknown ids) come from joins.
-* Versions without any conflict partner need no fold at all: after any INSTALL
-  the pair is present and after any REMOVE it is absent, so each verdict
-  follows from the previous request on the same pair (a ``lag`` window).
-* Requests on versions with conflict partners are folded exactly, one sorted
-  ``mapInPandas`` stream per environment holding only its installed set, as
-  long as the environment has fewer than ``HOT_ENV_REQUESTS`` of them. Hot
-  environments (at most total / threshold of them) are solved as a fixed
-  point instead, so no single task replays an unbounded history. Given a guess
-  of which installs are refused for conflicts, the presence of every
-  ``(env_id, version_id)`` at every moment follows from a window over that
-  pair's own requests; each install then checks its partners' presence at its
-  own moment (an as-of lookup in the same window). Re-deriving the refused set
-  from the previous one fixes at least the earliest wrong verdict of every
-  environment per round, and the true refused set is the unique fixed point,
-  so rounds repeat until nothing changes. Every round is keyed by
-  ``(env_id, version_id)``, so a hot environment spreads over all its versions.
-* Environments still changing after ``max_rounds`` rounds (only possible with
-  very long chains of conflicts deciding each other) are folded exactly by a
-  sorted ``mapInPandas`` stream per environment whose only state is the
-  installed set; an environment that stopped changing is already final.
+* Within an environment, two versions are linked when they conflict and both are
+  requested or installed there. A version without links needs no fold at all:
+  after any INSTALL the pair is present and after any REMOVE it is absent, so each
+  verdict follows from the previous request on the same pair (a ``lag`` window).
+* The rest is keyed by environment and connected component of those links.
+  Requests in different components cannot influence each other, so each component is
+  replayed by itself, in a sorted ``mapInPandas`` stream whose only state is what
+  is installed of that component.
 
 Atomic groups (requests sharing ``env_id`` and ``txn_id``) succeed or fail as a
-whole, which couples otherwise independent requests. Lone requests on pairs
-that no group and no conflicting version touches take the window path. The
-rest is keyed by connected components of the graph that links, within one
-environment, the members of each group and the versions in conflict there. Keys below
-``HOT_ENV_REQUESTS`` requests are folded; hot keys are solved by the same kind
-of fixed point, over units (a group, or a lone request) instead of requests.
+whole, which links the versions of their members as well. Lone requests on pairs
+that no group and no conflicting version touches take the window path.
 """
 
 from __future__ import annotations
@@ -58,10 +42,7 @@ from pkgfleet.sources.locations import materialize
 
 INSTALL, REMOVE = "INSTALL", "REMOVE"
 EFFECTIVE = ("INSTALLED", "REMOVED")
-_NONE = -(2**63)  # stands for a null id inside fold keys, and for "before every request"
-MAX_FIXPOINT_ROUNDS = 50
-# Requests on conflicting versions above which one environment is too hot for one sequential task.
-HOT_ENV_REQUESTS = 1_000_000
+_NONE = -(2**63)  # stands for a null id inside fold keys
 
 _FOLD_OUT = StructType([StructField("seq", LongType(), False), StructField("verdict", StringType(), False)])
 
@@ -236,10 +217,43 @@ def _fold_partitions(atomic: bool):
     return run
 
 
-def _fold(rows: DataFrame, atomic: bool) -> DataFrame:
-    """Fold keyed, sorted rows; ``rows`` has _k1, _k2, _kind, _grp, seq, _ver, op, pre_verdict, partners."""
+def _node(env: str, version: str) -> F.Column:
+    return F.struct(F.col(env).alias("e"), F.col(version).alias("c"))
+
+
+def _components(requested: DataFrame, start_pairs: DataFrame, conflicts: ConflictIndex, groups: DataFrame | None = None) -> DataFrame:
+    """``(_node, component)`` for the (environment, version) nodes whose requests may depend on each other.
+
+    ``requested(e, v)`` are linked to what conflicts with them and is requested or
+    installed in the same environment; ``groups(src, dst)`` adds further links.
+    """
+    requested = requested.distinct()
+    installed = start_pairs.select(F.col("env_id").alias("e"), F.col("version_id").alias("v"))
+    present = requested.unionByName(installed.join(requested.select("e").distinct(), "e", "left_semi")).distinct()
+    links = (
+        requested.join(conflicts.pairs.select(F.col("version_id").alias("v"), F.col("partner_id").alias("u")), "v")
+        .join(present.withColumnRenamed("v", "u"), ["e", "u"], "left_semi")
+        .select(_node("e", "v").alias("src"), _node("e", "u").alias("dst"))
+    )
+    return connected_components(links if groups is None else links.unionByName(groups)).withColumnRenamed("node", "_node")
+
+
+def _fold(keyed: DataFrame, components: DataFrame, start_pairs: DataFrame, conflicts: ConflictIndex, atomic: bool) -> DataFrame:
+    """``(seq, verdict)`` for requests ``keyed`` by ``_key``, each key replayed in order of ``_grp`` and ``seq``."""
+    seeds = (
+        start_pairs.select("version_id", _node("env_id", "version_id").alias("_node"))
+        .join(components, "_node", "left")
+        .withColumn("_key", F.coalesce("component", "_node"))
+        .join(keyed.select("_key").distinct(), "_key", "left_semi")
+    )
+    requests = keyed.join(conflicts.partners, "version_id", "left").select(
+        "_key", F.lit(1).alias("_kind"), "_grp", "seq", F.coalesce("version_id", F.lit(_NONE)).alias("_ver"), "op", "pre_verdict", "partners"
+    )
+    installed = seeds.select("_key", F.lit(0).alias("_kind"), F.lit(_NONE).alias("_grp"), F.lit(_NONE).alias("seq"), F.col("version_id").alias("_ver"))
+    rows = requests.unionByName(installed, allowMissingColumns=True)
     return (
-        rows.repartition("_k1", "_k2")
+        rows.select(F.col("_key.e").alias("_k1"), F.col("_key.c").alias("_k2"), *rows.drop("_key").columns)
+        .repartition("_k1", "_k2")
         .sortWithinPartitions("_k1", "_k2", "_kind", "_grp", "seq")
         .mapInPandas(_fold_partitions(atomic), _FOLD_OUT)
     )
@@ -254,16 +268,11 @@ def replay_requests(
     environment: DataFrame,
     package_version: DataFrame,
     conflicts: ConflictIndex | None,
-    max_rounds: int = MAX_FIXPOINT_ROUNDS,
-    hot_env_requests: int = HOT_ENV_REQUESTS,
 ) -> DataFrame:
     """Verdicts for distinct, normalized ``requests`` applied in ``seq`` order to ``start_installs``.
 
     ``start_installs`` holds ``env_id, version_id`` pairs (duplicates allowed).
-    ``conflicts`` may be None when no request is an INSTALL. Environments with
-    at least ``hot_env_requests`` requests on conflicting versions are solved as
-    a fixed point; ``max_rounds`` bounds its rounds before still unsettled
-    environments are folded.
+    ``conflicts`` may be None when no request is an INSTALL.
     Returns seq, ts, env_id, version_id, op, txn_id, verdict.
     """
     start_pairs = start_installs.select("env_id", "version_id").distinct()
@@ -272,190 +281,24 @@ def replay_requests(
     stateful = classified.where(F.col("pre_verdict").isNull())
     if conflicts is None:
         return stateless.select(_OUT_COLS).unionByName(_window_verdicts(stateful, start_pairs).select(_OUT_COLS))
-    capable = conflicts.partners.select("version_id", F.lit(True).alias("_capable"))
-    tagged = stateful.join(capable, "version_id", "left")
-    plain = tagged.where(F.col("_capable").isNull()).drop("_capable")
-    linked = materialize(tagged.where(F.col("_capable").isNotNull()).drop("_capable"))
-    solved = _conflict_verdicts(linked, start_pairs, conflicts, max_rounds, hot_env_requests)
+    components = _components(stateful.select(F.col("env_id").alias("e"), F.col("version_id").alias("v")), start_pairs, conflicts)
+    keys = components.select(F.col("_node.e").alias("env_id"), F.col("_node.c").alias("version_id"), F.col("component").alias("_key"))
+    tagged = materialize(stateful.join(keys, ["env_id", "version_id"], "left").withColumn("_grp", F.col("seq")))
+    linked = tagged.where(F.col("_key").isNotNull())
+    solved = _fold(linked, components, start_pairs, conflicts, atomic=False)
     return (
         stateless.select(_OUT_COLS)
-        .unionByName(_window_verdicts(plain, start_pairs).select(_OUT_COLS))
+        .unionByName(_window_verdicts(tagged.where(F.col("_key").isNull()), start_pairs).select(_OUT_COLS))
         .unionByName(linked.join(solved, "seq").select(_OUT_COLS))
     )
 
 
-def _refusals(events: DataFrame, start: DataFrame, probes: DataFrame, refused: DataFrame) -> DataFrame:
-    """One round: installs refused because some partner is present at their moment, given ``refused``."""
-    marked = events.join(refused.select("seq", F.lit(True).alias("_refused")), "seq", "left")
-    timeline = marked.select(
-        "env_id",
-        "version_id",
-        F.col("seq").alias("_pos"),
-        F.when(F.col("_refused").isNull(), F.col("_install")).alias("_state"),
-        F.lit(None).cast("long").alias("_probe"),
-    ).unionByName(start).unionByName(probes)
-    upto = Window.partitionBy("env_id", "version_id").orderBy("_pos").rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        timeline.withColumn("_present", F.last("_state", ignorenulls=True).over(upto))
-        .where(F.col("_probe").isNotNull() & F.col("_present"))
-        .select(F.col("_probe").alias("seq"), "env_id")
-        .distinct()
-    )
-
-
-def _conflict_verdicts(
-    linked: DataFrame, start_pairs: DataFrame, conflicts: ConflictIndex, max_rounds: int, hot_threshold: int
-) -> DataFrame:
-    """``(seq, verdict)`` for stateful requests whose version has conflict partners.
-
-    Environments are independent. One with fewer than ``hot_threshold`` such
-    requests is folded as one sorted stream; the hot ones, whose number is at
-    most the request count divided by the threshold, are solved as a fixed point.
-    """
-    hot = materialize(
-        linked.groupBy("env_id").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= hot_threshold).select("env_id")
-    )
-    if hot.isEmpty():
-        return _fold_by_env(linked, start_pairs, conflicts)
-    cold = _fold_by_env(linked.join(hot, "env_id", "left_anti"), start_pairs, conflicts)
-    hot_rows = materialize(linked.join(hot, "env_id", "left_semi"))
-    return cold.unionByName(_fixed_point_verdicts(hot_rows, start_pairs.join(hot, "env_id", "left_semi"), conflicts, max_rounds))
-
-
-def _fold_by_env(rows: DataFrame, start_pairs: DataFrame, conflicts: ConflictIndex) -> DataFrame:
-    """Exact ordered fold of ``rows`` per environment: ``(seq, verdict)``."""
-    seeds = start_pairs.join(conflicts.partners.select("version_id"), "version_id", "left_semi").join(
-        rows.select("env_id").distinct(), "env_id", "left_semi"
-    )
-    fold_rows = rows.join(conflicts.partners, "version_id").select(
-        F.col("env_id").alias("_k1"),
-        F.lit(0).cast("long").alias("_k2"),
-        F.lit(1).alias("_kind"),
-        F.col("seq").alias("_grp"),
-        "seq",
-        F.col("version_id").alias("_ver"),
-        "op",
-        "pre_verdict",
-        "partners",
-    ).unionByName(
-        seeds.select(
-            F.col("env_id").alias("_k1"),
-            F.lit(0).cast("long").alias("_k2"),
-            F.lit(0).alias("_kind"),
-            F.lit(_NONE).alias("_grp"),
-            F.lit(_NONE).alias("seq"),
-            F.col("version_id").alias("_ver"),
-            F.lit(None).cast("string").alias("op"),
-            F.lit(None).cast("string").alias("pre_verdict"),
-            F.lit(None).cast("array<bigint>").alias("partners"),
-        )
-    )
-    return _fold(fold_rows, atomic=False)
-
-
-def _fixed_point_verdicts(
-    linked: DataFrame, start_pairs: DataFrame, conflicts: ConflictIndex, max_rounds: int
-) -> DataFrame:
-    """Fixed-point verdicts for the requests of hot environments: ``(seq, verdict)``."""
-    events = materialize(linked.select("seq", "env_id", "version_id", (F.col("op") == INSTALL).alias("_install")))
-    start = materialize(
-        start_pairs.join(conflicts.partners.select("version_id"), "version_id", "left_semi").select(
-            "env_id",
-            "version_id",
-            F.lit(_NONE).alias("_pos"),
-            F.lit(True).alias("_state"),
-            F.lit(None).cast("long").alias("_probe"),
-        )
-    )
-    # Each install asks, at its own moment, whether each of its partners is present.
-    probes = materialize(
-        events.where("_install")
-        .join(conflicts.pairs, "version_id")
-        .select(
-            "env_id",
-            F.col("partner_id").alias("version_id"),
-            F.col("seq").alias("_pos"),
-            F.lit(None).cast("boolean").alias("_state"),
-            F.col("seq").alias("_probe"),
-        )
-    )
-    refused = materialize(events.limit(0).select("seq", "env_id"))
-    # Only environments whose refusals changed in the last round can change in
-    # the next one, so each round recomputes just those environments.
-    active: DataFrame | None = None
-    unsettled = None
-    for _ in range(max_rounds):
-        if active is None:
-            nxt = materialize(_refusals(events, start, probes, refused))
-            before = refused
-        else:
-            nxt = materialize(
-                _refusals(
-                    events.join(active, "env_id", "left_semi"),
-                    start.join(active, "env_id", "left_semi"),
-                    probes.join(active, "env_id", "left_semi"),
-                    refused.join(active, "env_id", "left_semi"),
-                )
-            )
-            before = refused.join(active, "env_id", "left_semi")
-        changed = materialize(
-            nxt.join(before, "seq", "left_anti")
-            .unionByName(before.join(nxt, "seq", "left_anti"))
-            .select("env_id")
-            .distinct()
-        )
-        refused = nxt if active is None else materialize(refused.join(active, "env_id", "left_anti").unionByName(nxt))
-        if changed.isEmpty():
-            unsettled = None
-            break
-        active = unsettled = changed
-    marked = events.join(refused.select("seq", F.lit(True).alias("_refused")), "seq", "left")
-    timeline = marked.select(
-        "seq",
-        "env_id",
-        "version_id",
-        F.col("seq").alias("_pos"),
-        "_install",
-        F.col("_refused").isNotNull().alias("_refused"),
-        F.when(F.col("_refused").isNull(), F.col("_install")).alias("_state"),
-    ).unionByName(
-        start.select(
-            F.lit(None).cast("long").alias("seq"),
-            "env_id",
-            "version_id",
-            "_pos",
-            F.lit(None).cast("boolean").alias("_install"),
-            F.lit(False).alias("_refused"),
-            "_state",
-        )
-    )
-    before_w = Window.partitionBy("env_id", "version_id").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.last("_state", ignorenulls=True).over(before_w), F.lit(False))
-    verdict = (
-        F.when(F.col("_install") & F.col("_refused"), F.lit("CONFLICT"))
-        .when(F.col("_install") & before, F.lit("DUPLICATE"))
-        .when(F.col("_install"), F.lit("INSTALLED"))
-        .when(before, F.lit("REMOVED"))
-        .otherwise(F.lit("NOT_INSTALLED"))
-    )
-    solved = timeline.withColumn("verdict", verdict).where(F.col("seq").isNotNull()).select("seq", "env_id", "verdict")
-    if unsettled is None:
-        return solved.drop("env_id")
-    # Environments whose refusals were still changing: fold their requests exactly.
-    settled = solved.join(unsettled, "env_id", "left_anti").drop("env_id")
-    return settled.unionByName(
-        _fold_by_env(linked.join(unsettled, "env_id", "left_semi"), start_pairs.join(unsettled, "env_id", "left_semi"), conflicts)
-    )
-
-
 def replay_atomic_requests(
     requests: DataFrame,
     start_installs: DataFrame,
     environment: DataFrame,
     package_version: DataFrame,
     conflicts: ConflictIndex,
-    hot_key_requests: int = HOT_ENV_REQUESTS,
-    max_rounds: int = MAX_FIXPOINT_ROUNDS,
 ) -> DataFrame:
     """As ``replay_requests``, but requests sharing ``(env_id, txn_id)`` succeed or fail together.
 
@@ -497,73 +340,13 @@ def replay_atomic_requests(
     )
     leaders = tagged.where(F.col("_multi")).groupBy("txn_id", "_ek").agg(F.min("_node").alias("_lead"))
     tagged = materialize(tagged.join(leaders, ["txn_id", "_ek"], "left"))
-    # Keys link (environment, version) nodes: members of one group, and versions in
-    # conflict that are requested or installed in the same environment.
     group_links = tagged.where(F.col("_lead").isNotNull() & (F.col("_node") != F.col("_lead"))).select(
         F.col("_node").alias("src"), F.col("_lead").alias("dst")
     )
     requested = tagged.where(F.col("version_id").isNotNull()).select(F.col("_ek").alias("e"), F.col("version_id").alias("v"))
-    relevant = requested.unionByName(
-        start_pairs.join(requested.select(F.col("e").alias("env_id")).distinct(), "env_id", "left_semi").select(
-            F.col("env_id").alias("e"), F.col("version_id").alias("v")
-        )
-    ).distinct()
-    conflict_links = (
-        requested.distinct()
-        .join(conflicts.pairs.select(F.col("version_id").alias("v"), F.col("partner_id").alias("u")), "v")
-        .join(relevant.select("e", F.col("v").alias("u")), ["e", "u"], "left_semi")
-        .select(F.struct(F.col("e"), F.col("v").alias("c")).alias("src"), F.struct(F.col("e"), F.col("u").alias("c")).alias("dst"))
-    )
-    merged = connected_components(group_links.unionByName(conflict_links))
-    keyed = tagged.join(merged.withColumnRenamed("node", "_node"), "_node", "left").withColumn(
-        "_key", F.coalesce("component", "_node")
-    )
-    keyed = materialize(keyed)
-    routed_rows = keyed.select("seq", "ts", "env_id", "version_id", "op", "txn_id")
-    solved_hot = None
-    hot = materialize(
-        keyed.groupBy("_key").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= hot_key_requests).select("_key")
-    )
-    if not hot.isEmpty():
-        hot_rows = materialize(keyed.join(hot, "_key", "left_semi"))
-        solved_hot, unsettled = _atomic_fixed_point(hot_rows, start_pairs, conflicts, max_rounds)
-        cold = keyed.join(hot, "_key", "left_anti")
-        keyed = cold if unsettled is None else cold.unionByName(hot_rows.join(unsettled, "_key", "left_semi"))
-    seed_nodes = start_pairs.select(
-        "version_id", F.struct(F.col("env_id").alias("e"), F.col("version_id").alias("c")).alias("_node")
-    )
-    seeds = (
-        seed_nodes.join(merged.withColumnRenamed("node", "_node"), "_node", "left")
-        .withColumn("_key", F.coalesce("component", "_node"))
-        .join(keyed.select("_key").distinct(), "_key", "left_semi")
-    )
-    fold_rows = keyed.join(conflicts.partners, "version_id", "left").select(
-        F.col("_key.e").alias("_k1"),
-        F.col("_key.c").alias("_k2"),
-        F.lit(1).alias("_kind"),
-        "_grp",
-        "seq",
-        F.coalesce("version_id", F.lit(_NONE)).alias("_ver"),
-        "op",
-        "pre_verdict",
-        "partners",
-    ).unionByName(
-        seeds.select(
-            F.col("_key.e").alias("_k1"),
-            F.col("_key.c").alias("_k2"),
-            F.lit(0).alias("_kind"),
-            F.lit(_NONE).alias("_grp"),
-            F.lit(_NONE).alias("seq"),
-            F.col("version_id").alias("_ver"),
-            F.lit(None).cast("string").alias("op"),
-            F.lit(None).cast("string").alias("pre_verdict"),
-            F.lit(None).cast("array<bigint>").alias("partners"),
-        )
-    )
-    solved = _fold(fold_rows, atomic=True)
-    if solved_hot is not None:
-        solved = solved.unionByName(solved_hot)
-    folded = routed_rows.join(solved, "seq")
+    components = _components(requested, start_pairs, conflicts, group_links)
+    keyed = materialize(tagged.join(components, "_node", "left").withColumn("_key", F.coalesce("component", "_node")).drop("component"))
+    folded = keyed.join(_fold(keyed, components, start_pairs, conflicts, atomic=True), "seq")
     return (
         stateless.select(_OUT_COLS)
         .unionByName(_window_verdicts(simple, start_pairs).select(_OUT_COLS))
@@ -571,125 +354,6 @@ def replay_atomic_requests(
     )
 
 
-def _atomic_fixed_point(
-    rows: DataFrame, start_pairs: DataFrame, conflicts: ConflictIndex, max_rounds: int
-) -> tuple[DataFrame, DataFrame | None]:
-    """All-or-nothing verdicts for the requests of hot keys, as a fixed point over units.
-
-    A unit is an atomic group, or a lone request; units apply in order of their
-    lowest ``seq``. Given a guess of the committed units, a member sees each
-    version as the last earlier member of its own unit left it, else as the
-    committed units before its unit left it. A unit commits when all its
-    members would succeed. Each unit depends only on earlier ones, so the true
-    committed set is the unique fixed point; rounds repeat until it stops
-    changing. Returns ``(seq, verdict)`` for settled keys and the keys still
-    changing after ``max_rounds`` (None when all settled).
-    """
-    stateful = rows.where(F.col("pre_verdict").isNull())
-    install = F.col("op") == INSTALL
-    # What each member looks at: its own pair, and the pairs of its conflict partners.
-    targets = materialize(
-        stateful.select(
-            F.col("_ek").alias("e"), F.col("version_id").alias("x"), "_grp", F.col("seq").alias("_probe"),
-            F.lit(False).alias("_partner"),
-        ).unionByName(
-            stateful.where(install)
-            .join(conflicts.pairs, "version_id")
-            .select(
-                F.col("_ek").alias("e"), F.col("partner_id").alias("x"), "_grp", F.col("seq").alias("_probe"),
-                F.lit(True).alias("_partner"),
-            )
-        )
-    )
-    events = stateful.select(
-        F.col("_ek").alias("e"), F.col("version_id").alias("x"), "_grp", "seq", install.alias("_state")
-    )
-    # Views inside a unit do not depend on the guess: earlier members of the same unit.
-    local_w = Window.partitionBy("e", "x", "_grp").orderBy("_s", "_k").rowsBetween(Window.unboundedPreceding, 0)
-    local = materialize(
-        events.select("e", "x", "_grp", F.col("seq").alias("_s"), F.lit(1).alias("_k"), "_state",
-                      F.lit(None).cast("long").alias("_probe"), F.lit(None).cast("boolean").alias("_partner"))
-        .unionByName(targets.select("e", "x", "_grp", F.col("_probe").alias("_s"), F.lit(0).alias("_k"),
-                                    F.lit(None).cast("boolean").alias("_state"), "_probe", "_partner"))
-        .withColumn("_local", F.last("_state", ignorenulls=True).over(local_w))
-        .where(F.col("_probe").isNotNull())
-        .select("_probe", "x", "_partner", "_local")
-    )
-    envs = rows.select(F.col("_ek").alias("e")).distinct()
-    start = start_pairs.select(F.col("env_id").alias("e"), F.col("version_id").alias("x")).join(envs, "e", "left_semi")
-    start = materialize(
-        start.select("e", "x", F.lit(_NONE).alias("_g"), F.lit(_NONE).alias("_s"), F.lit(True).alias("_state"),
-                     F.lit(None).cast("long").alias("_probe"), F.lit(None).cast("boolean").alias("_partner"))
-    )
-    units = rows.select("_grp", "_key").distinct()
-    failed_early = rows.where(F.col("pre_verdict").isNotNull()).select("_grp").distinct()
-    committed = materialize(units.join(failed_early, "_grp", "left_anti").select("_grp"))
-    global_w = Window.partitionBy("e", "x").orderBy("_g", "_s").rowsBetween(Window.unboundedPreceding, 0)
-
-    def tentative(committed: DataFrame) -> DataFrame:
-        timeline = (
-            events.join(committed, "_grp", "left_semi")
-            .select("e", "x", F.col("_grp").alias("_g"), F.col("seq").alias("_s"), "_state",
-                    F.lit(None).cast("long").alias("_probe"), F.lit(None).cast("boolean").alias("_partner"))
-            .unionByName(start)
-            .unionByName(targets.select("e", "x", F.col("_grp").alias("_g"), F.lit(_NONE).alias("_s"),
-                                        F.lit(None).cast("boolean").alias("_state"), "_probe", "_partner"))
-        )
-        seen = (
-            timeline.withColumn("_global", F.last("_state", ignorenulls=True).over(global_w))
-            .where(F.col("_probe").isNotNull())
-            .select("_probe", "x", "_partner", "_global")
-            .join(local, ["_probe", "x", "_partner"])
-            .withColumn("_view", F.coalesce("_local", "_global", F.lit(False)))
-            .groupBy("_probe")
-            .agg(
-                F.max(F.when(F.col("_partner"), F.col("_view"))).alias("_any_partner"),
-                F.max(F.when(~F.col("_partner"), F.col("_view"))).alias("_self"),
-            )
-        )
-        verdict = (
-            F.when(F.col("pre_verdict").isNotNull(), F.col("pre_verdict"))
-            .when(install & F.coalesce("_any_partner", F.lit(False)), F.lit("CONFLICT"))
-            .when(install & F.coalesce("_self", F.lit(False)), F.lit("DUPLICATE"))
-            .when(install, F.lit("INSTALLED"))
-            .when(F.coalesce("_self", F.lit(False)), F.lit("REMOVED"))
-            .otherwise(F.lit("NOT_INSTALLED"))
-        )
-        return rows.join(seen, rows.seq == seen._probe, "left").select("seq", "_grp", "_key", verdict.alias("_tentative"))
-
-    unsettled = None
-    for _ in range(max_rounds):
-        members = materialize(tentative(committed))
-        nxt = materialize(
-            members.groupBy("_grp").agg(F.min(F.col("_tentative").isin(*EFFECTIVE)).alias("_ok")).where("_ok").select("_grp")
-        )
-        changed = materialize(
-            nxt.join(committed, "_grp", "left_anti").unionByName(committed.join(nxt, "_grp", "left_anti"))
-            .join(units, "_grp").select("_key").distinct()
-        )
-        committed = nxt
-        if changed.isEmpty():
-            unsettled = None
-            break
-        unsettled = changed
-    members = materialize(tentative(committed))
-    first_fail = members.where(~F.col("_tentative").isin(*EFFECTIVE)).groupBy("_grp").agg(F.min("seq").alias("_first"))
-    verdicts = (
-        members.join(committed.withColumn("_committed", F.lit(True)), "_grp", "left")
-        .join(first_fail, "_grp", "left")
-        .select(
-            "seq",
-            "_key",
-            F.when(F.col("_committed").isNotNull() | (F.col("seq") == F.col("_first")), F.col("_tentative"))
-            .otherwise(F.lit("ROLLED_BACK"))
-            .alias("verdict"),
-        )
-    )
-    if unsettled is not None:
-        verdicts = verdicts.join(unsettled, "_key", "left_anti")
-    return verdicts.select("seq", "verdict"), unsettled
-
-
 def merged_installs(environment_package: DataFrame) -> DataFrame:
     """One row per installed pair; ``is_active`` is 1 if any stored row is active, else the smallest non-null flag, else null."""
     flag = F.when(F.max(F.col("is_active") == 1), F.lit(1)).otherwise(F.min("is_active")).cast("int")

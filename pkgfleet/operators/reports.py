@@ -10,13 +10,14 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pkgfleet.functions.conflicts import canonical_pairs
 from pkgfleet.functions.counting import distinct_counts
 from pkgfleet.functions.text import fold, fold_text, like_regex
 from pkgfleet.sources.catalog import Catalog
+from pkgfleet.sources.locations import materialize
 
 
 def installs(cat: Catalog) -> DataFrame:
@@ -127,9 +128,10 @@ def environment_summary(cat: Catalog) -> DataFrame:
     )
     names = cat.environment.select("env_id", "env_name", fold_text("env_name").alias("_key"))
     return (
-        per_env.join(names, "env_id")
+        names.join(per_env, "env_id", "left")
         .groupBy("_key")
         .agg(F.min("env_name").alias("env_name"), F.sum("n").alias("total_packages"))
+        .where(F.col("total_packages").isNotNull())
         .select("env_name", "total_packages")
     )
 
@@ -138,28 +140,17 @@ def install_rollup(cat: Catalog) -> DataFrame:
     """Installs per (environment name, version number), subtotals per name and a grand total."""
     envs = cat.environment.select("env_id", "env_name", fold_text("env_name").alias("_ek"))
     vers = cat.package_version.select("version_id", "version_no", fold_text("version_no").alias("_vk"))
-    detail = (
+    detail = materialize(
         installs(cat)
         .join(envs, "env_id")
         .join(vers, "version_id")
         .groupBy("_ek", "_vk")
-        .agg(
-            F.count(F.lit(1)).alias("_n"),
-            F.min("env_name").alias("_en"),
-            F.min("version_no").alias("_vn"),
-        )
+        .agg(F.count(F.lit(1)).alias("_n"), F.min("env_name").alias("_en"), F.min("version_no").alias("_vn"))
     )
+    rolled = detail.rollup("_ek", "_vk").agg(F.sum("_n").alias("count"), F.grouping("_ek").alias("_ge"), F.grouping("_vk").alias("_gv"))
     # One spelling for each name and each number, in detail rows and totals alike.
-    spelled = detail.withColumns(
-        {"_en": F.min("_en").over(Window.partitionBy("_ek")), "_vn": F.min("_vn").over(Window.partitionBy("_vk"))}
-    )
-    rolled = spelled.rollup("_ek", "_vk").agg(
-        F.sum("_n").alias("count"),
-        F.min("_en").alias("_en"),
-        F.min("_vn").alias("_vn"),
-        F.grouping("_ek").alias("_ge"),
-        F.grouping("_vk").alias("_gv"),
-    )
+    for key, spelling in (("_ek", "_en"), ("_vk", "_vn")):
+        rolled = rolled.join(detail.groupBy(key).agg(F.min(spelling).alias(spelling)), key, "left")
     return rolled.select(
         F.when(F.col("_ge") == 0, F.col("_en")).alias("env_name"),
         F.when(F.col("_gv") == 0, F.col("_vn")).alias("version_no"),

@@ -1,6 +1,5 @@
-WITH inst AS (
-  SELECT DISTINCT ep.env_id, ep.version_id, e.env_name
-  FROM environment_package ep JOIN environment e ON e.env_id = ep.env_id)
-SELECT min(env_name) AS env_name, count(*) AS total_packages
-FROM inst
-GROUP BY strip_accents(lower(env_name))
+WITH held AS (SELECT env_id, count(DISTINCT version_id) AS n FROM environment_package GROUP BY env_id)
+SELECT min(e.env_name) AS env_name, CAST(sum(held.n) AS BIGINT) AS total_packages
+FROM environment e LEFT JOIN held ON held.env_id = e.env_id
+GROUP BY strip_accents(lower(e.env_name))
+HAVING sum(held.n) > 0

@@ -285,7 +285,7 @@ def test_audit_history(spark):
     assert daily[(dt.date(2024, 7, 1), "INSTALLED")] == 2 and len(daily) == 4
 
 
-def test_order_matters_in_the_fixed_point(spark):
+def test_a_refused_install_blocks_nothing(spark):
     conflicts = [(301, 501, "a"), (401, 501, "b")]
     cat = catalog(spark, change_request=requests((3, 301), (3, 501), (3, 401), (3, 501)), conflict_pair=conflicts)
     solved = replay.replay_requests(
@@ -294,7 +294,6 @@ def test_order_matters_in_the_fixed_point(spark):
         cat.environment,
         cat.package_version,
         replay.ConflictIndex.build(cat.conflict_pair),
-        hot_env_requests=1,
     )
     assert verdicts(solved) == ["INSTALLED", "CONFLICT", "INSTALLED", "CONFLICT"]
 

@@ -135,49 +135,3 @@ def test_replay_has_no_python_udf_outside_the_fold(spark):
     plan = replay.replay_change_requests(cat)._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan
     assert plan.count("MapInPandas") <= 1
-
-
-@pytest.mark.parametrize("hot_env_requests,max_rounds", [(1, 50), (1, 1), (1, 2), (200, 50)])
-def test_fixed_point_and_fold_agree_with_sequential_walk(spark, hot_env_requests, max_rounds):
-    """Every environment solved as a fixed point, cut short so unsettled ones fall back to the fold, or mixed."""
-    from pkgfleet.operators import replay
-    from pkgfleet.sources.catalog import load_catalog
-
-    location = data_dir("odd")
-    cat = load_catalog(spark, location)
-    verdicts = replay.replay_requests(
-        replay.distinct_requests(cat.change_request),
-        cat.environment_package,
-        cat.environment,
-        cat.package_version,
-        replay.ConflictIndex.build(cat.conflict_pair),
-        max_rounds=max_rounds,
-        hot_env_requests=hot_env_requests,
-    )
-    got = {r["seq"]: r["verdict"] for r in verdicts.collect()}
-    assert got == Model(location).replay()
-
-
-@pytest.mark.parametrize("folder,max_rounds", [("odd", 50), ("odd", 1), ("sf0.01", 50)])
-def test_atomic_fixed_point_agrees_with_sequential_walk(spark, folder, max_rounds):
-    """Every key of the all-or-nothing replay solved as a fixed point, or cut short and folded."""
-    from pkgfleet.operators import replay
-    from pkgfleet.sources.catalog import load_catalog
-
-    location = data_dir(folder)
-    cat = load_catalog(spark, location)
-    verdicts = replay.replay_atomic_requests(
-        replay.distinct_requests(cat.change_request),
-        cat.environment_package,
-        cat.environment,
-        cat.package_version,
-        replay.ConflictIndex.build(cat.conflict_pair),
-        hot_key_requests=1,
-        max_rounds=max_rounds,
-    )
-    rows = verdicts.collect()
-    got = {r["seq"]: r["verdict"] for r in rows}
-    want = Model(location).replay_atomic()
-    assert len(rows) == len(want)
-    diff = [(s, got.get(s), v) for s, v in want.items() if got.get(s) != v]
-    assert not diff, diff[:10]
