@@ -47,7 +47,8 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
             "radix-parts",
         )
         at, stride = at + stride, stride * STRIDE_GROWTH
-        split = stored(digit.join(parts, ["part", "digit"]).select("row", F.col("next").alias("part"), "text"), "radix-split")
+        # The shared digits grow with the corpus, so they are never broadcast.
+        split = stored(digit.join(parts.hint("merge"), ["part", "digit"]).select("row", F.col("next").alias("part"), "text"), "radix-split")
         ended = F.char_length("text") <= at
         done.append(split.where(ended).select("row", "part"))
         open_rows = split.where(~ended)
