@@ -13,8 +13,9 @@ Documents with a common key are compared by their whole shingle sets:
 1. Equal sets are one class, represented by one document.
 2. Every class is compared with the first holder of each of its keys, which puts
    nearly all near copies in one component.
-3. Holders of one key that still lie in different components are compared with each other,
-   unless their signatures show that they are far apart.
+3. Holders of one key that still lie in different components are compared with each other.
+
+No whole sets are compared where signatures or bitmaps already show that two differ in too many shingles.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pkgfleet.functions.components import connected_components
-from pkgfleet.llm.shingles import full_sets, overlapping, set_digest, shingle_sets
+from pkgfleet.llm.shingles import differing_bits, full_sets, overlapping, parity, set_digest, shingle_sets
 from pkgfleet.llm.storage import given_id, rank_id, stored
 from pkgfleet.llm.words import mix
 
@@ -59,23 +60,25 @@ def chunk_keys(signed: np.ndarray) -> Iterator[np.ndarray]:
 
 
 def _signed(docs: DataFrame, size: int) -> DataFrame:
-    """``(_id, n, digest, signature)`` for each row of ``docs(_id, _text)``."""
+    """``(_id, n, digest, signature, parity)`` for each row of ``docs(_id, _text)``."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, shingles, bounds in shingle_sets(batch.column(1), size):
                 n = np.diff(bounds)
+                sets = [shingles[lo:hi] for lo, hi in zip(bounds, bounds[1:])]
                 found = iter(signatures(shingles, np.append(bounds[:-1][n > 0], len(shingles))).view(np.int64) if n.any() else ())
                 yield pa.record_batch(
                     {
                         "_id": batch.column(0).slice(first, len(n)),
                         "n": n.astype(np.int64),
-                        "digest": pa.array([set_digest(shingles[lo:hi]) if hi > lo else None for lo, hi in zip(bounds, bounds[1:])], pa.binary()),
+                        "digest": pa.array([set_digest(x) if len(x) else None for x in sets], pa.binary()),
                         "signature": pa.array([next(found) if x else None for x in n], pa.list_(pa.int64())),
+                        "parity": pa.array([parity(x) for x in sets], pa.list_(pa.int64())),
                     }
                 )
 
-    return docs.mapInArrow(sign, "_id long, n long, digest binary, signature array<long>")
+    return docs.mapInArrow(sign, "_id long, n long, digest binary, signature array<long>, parity array<long>")
 
 
 def _keys(classes: DataFrame) -> DataFrame:
@@ -90,9 +93,22 @@ def _keys(classes: DataFrame) -> DataFrame:
     return classes.select("node", "signature").mapInArrow(expand, "key long, node long")
 
 
-def _near(a: Column, b: Column) -> Column:
-    differ = F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y)))
-    return F.aggregate(differ, F.lit(0), lambda total, x: total + x) <= FAR_BITS
+def _near(x: str, y: str, percent: int) -> Column:
+    """Whether two classes may be similar by their signatures, and by their bitmaps, which never rule out a similar pair."""
+    differ = differing_bits(F.col(f"{x}.parity"), F.col(f"{y}.parity"))
+    by_bitmap = (100 + percent) * differ <= (100 - percent) * (F.col(f"{x}.n") + F.col(f"{y}.n"))
+    return by_bitmap & (differing_bits(F.col(f"{x}.signature"), F.col(f"{y}.signature")) <= FAR_BITS)
+
+
+def _listed_here(key: Column, a: Column, b: Column) -> Column:
+    """Whether two signatures that share ``key`` are to be paired there.
+
+    Signatures that agree in a whole chunk share all its keys; they are paired at the first one only.
+    """
+    left_out = F.shiftright(key, 8 * (CHUNK - 1)).cast("int")
+    word, byte = (left_out / 8).cast("int"), 8 * (left_out % 8)
+    differ = F.call_function("shiftright", F.get(a, word).bitwiseXOR(F.get(b, word)), byte).bitwiseAND(F.lit(255)) != 0
+    return (left_out % CHUNK == 0) | differ
 
 
 def minhash_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", size: int = 2, percent: int = 80) -> DataFrame:
@@ -110,7 +126,7 @@ def minhash_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     classes = stored(
         signed.where("n > 0")
         .groupBy("digest")
-        .agg(F.min("_id").alias("_id"), F.first("signature").alias("signature"))
+        .agg(F.min("_id").alias("_id"), *(F.first(x).alias(x) for x in ("n", "signature", "parity")))
         .withColumn("node", F.monotonically_increasing_id()),
         "classes",
     )
@@ -125,10 +141,10 @@ def minhash_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
         sets = stored(full_sets(texts, classes.select("node", "_id", "digest").join(nodes, "node"), size), "shingle-sets")
         return stored(overlapping(pairs, sets, percent), "links")
 
-    marks = classes.select("node", "signature")
+    marks = classes.select("node", F.struct("n", "signature", "parity").alias("marks"))
     pairs = shared.where("node != first").select(F.col("first").alias("src"), F.col("node").alias("dst")).distinct()
-    src, dst = (marks.select(F.col("node").alias(x), F.col("signature").alias(f"_{x}")) for x in ("src", "dst"))
-    links = linked(pairs.join(src, "src").join(dst, "dst").where(_near(F.col("_src"), F.col("_dst"))).select("src", "dst"))
+    src, dst = (marks.select(F.col("node").alias(x), F.col("marks").alias(f"_{x}")) for x in ("src", "dst"))
+    links = linked(pairs.join(src, "src").join(dst, "dst").where(_near("_src", "_dst", percent)).select("src", "dst"))
 
     parts = connected_components(links)
     placed = shared.join(parts, "node", "left").select("key", "node", F.coalesce("component", "node").alias("part"))
@@ -136,7 +152,8 @@ def minhash_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: s
     main = counts.groupBy("key").agg(F.max_by("part", F.struct("size", "part")).alias("main"), F.count(F.lit(1)).alias("parts"))
     split = stored(placed.join(main.where("parts > 1"), "key").join(marks, "node"), "split-keys")
     x, y = split.where("part != main").alias("x"), split.alias("y")
-    apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.part") != F.col("y.part")) & _near(F.col("x.signature"), F.col("y.signature"))
+    apart = (F.col("x.key") == F.col("y.key")) & (F.col("x.part") != F.col("y.part"))
+    apart &= _listed_here(F.col("x.key"), F.col("x.marks.signature"), F.col("y.marks.signature")) & _near("x.marks", "y.marks", percent)
     rest = x.join(y, apart).select(F.least("x.node", "y.node").alias("src"), F.greatest("x.node", "y.node").alias("dst")).distinct()
     rest = stored(rest.join(pairs, ["src", "dst"], "left_anti"), "further-pairs")
     if not rest.isEmpty():

@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from pkgfleet.llm.words import BLOCK_BYTES, IS_SPACE, LOWER, Slices, blocks, find_words, word_hashes
 
+#: Bits of the bitmap that bounds from below in how many shingles two sets differ.
+PARITY_BITS = 1024
+
 
 def _word_keys(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Hash and row of every word with A-Z lower-cased; a long text is read in pieces cut at a gap."""
@@ -78,6 +81,17 @@ def full_sets(texts: DataFrame, nodes: DataFrame, size: int) -> DataFrame:
     return found.mapInArrow(expand, "node long, shingles array<long>").dropDuplicates(["node"])
 
 
+def parity(shingles: np.ndarray) -> np.ndarray:
+    """Whether each of ``PARITY_BITS`` bits is the hash of an odd number of shingles; a shingle in only one of two sets flips one bit."""
+    odd = np.bincount((shingles & np.uint64(PARITY_BITS - 1)).astype(np.int64), minlength=PARITY_BITS) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64)
+
+
+def differing_bits(a: Column, b: Column) -> Column:
+    """In how many bits two arrays of longs differ."""
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+
+
 def enough(common: Column, n1: Column, n2: Column, percent: int) -> Column:
     """``common / union >= percent / 100`` in whole numbers."""
     return (100 + percent) * common.cast("long") >= percent * (n1.cast("long") + n2)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pkgfleet.llm.infill import MultibyteIndex, fill_in_middle, original_text
 from pkgfleet.llm.lexical import ranked_search
-from pkgfleet.llm.minhash import CHUNK, CHUNKS, chunk_keys, minhash_near_duplicates
+from pkgfleet.llm.minhash import CHUNK, CHUNKS, _listed_here, chunk_keys, minhash_near_duplicates
 from pkgfleet.llm.words import BLOCK_BYTES
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -138,6 +138,16 @@ def test_signatures_that_differ_in_few_positions_share_a_key():
     assert (keys == keys[0]).any(axis=1).all() and len(np.unique(keys[0])) == CHUNKS * CHUNK
 
 
+def test_a_pair_is_listed_once_for_each_chunk_it_agrees_in(spark):
+    rng = np.random.default_rng(4)
+    one, other = rng.integers(0, 256, (2, CHUNKS * CHUNK + 1), dtype=np.uint8)
+    other[: 3 * CHUNK] = one[: 3 * CHUNK]  # three chunks agree,
+    other[CHUNK + 2] += 1  # the second but for one position
+    keys = [(int(a), one.view(np.int64).tolist(), other.view(np.int64).tolist()) for a, b in (k for k in chunk_keys(np.stack([one, other]))) if a == b]
+    listed = spark.createDataFrame(keys, "key long, a array<long>, b array<long>").where(_listed_here(F.col("key"), F.col("a"), F.col("b")))
+    assert len(keys) == 2 * CHUNK + 1 and sorted(r["key"] >> 48 for r in listed.collect()) == [0, CHUNK + 2, 2 * CHUNK]
+
+
 def test_empty_tables_give_no_rows(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert fill_in_middle(none).isEmpty() and minhash_near_duplicates(none).isEmpty()
