@@ -153,14 +153,17 @@ def _may_link(x: str, y: str, percent: int) -> Column:
     return _enough(F.least(n1 - F.col(f"{x}.pos"), n2 - F.col(f"{y}.pos")), n1, n2, percent)
 
 
+def _near(x: str, y: str, percent: int) -> Column:
+    """Whether two sets may reach the threshold by their bitmaps: none that does is lost."""
+    bits = F.zip_with(f"{x}.parity", f"{y}.parity", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    differ = F.aggregate(bits, F.lit(0), lambda total, x: total + x)
+    return (100 + percent) * differ <= (100 - percent) * (F.col(f"{x}.n").cast("long") + F.col(f"{y}.n"))
+
+
 def _similar(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """The ``(src, dst)`` among ``pairs`` that may reach the threshold by their bitmaps: none that does is lost."""
+    """The ``(src, dst)`` among ``pairs`` that may reach the threshold by their bitmaps."""
     left, right = (classes.select(F.col("node").alias(x), F.struct("n", "parity").alias(f"_{x}")) for x in ("src", "dst"))
-    bits = F.zip_with("_src.parity", "_dst.parity", lambda a, b: F.bit_count(a.bitwiseXOR(b)))
-    differ = F.aggregate(bits, F.lit(0), lambda total, x: total + x)
-    all_shingles = F.col("_src.n").cast("long") + F.col("_dst.n")
-    near = (100 + percent) * differ <= (100 - percent) * all_shingles
-    return pairs.join(left, "src").join(right, "dst").where(near).select("src", "dst")
+    return pairs.join(left, "src").join(right, "dst").where(_near("_src", "_dst", percent)).select("src", "dst")
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -200,7 +203,7 @@ def ngram_jaccard_join(
     prefixes = classes.select("node", "n", F.size("prefix").alias("reach"), F.posexplode("prefix").alias("pos", "shingle"))
     # Most shingles are held once: only their counts are shuffled, and only the others keep their holders.
     shared = stored(prefixes.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1").select("shingle"), "shared")
-    held = stored(prefixes.join(shared, "shingle"), "holders")
+    held = stored(prefixes.join(shared.hint("merge"), "shingle"), "holders")
     # Equal sizes and equal shared prefixes: one group, headed by its smallest node.
     by_node = stored(
         held.groupBy("node", "n").agg(
@@ -234,11 +237,15 @@ def ngram_jaccard_join(
     cells = groups.drop("pivot").join(label.select("head", "part").distinct(), "head").select("shingle", "pos", "n", "head", "part")
     counts = cells.groupBy("shingle", "part").agg(F.count(F.lit(1)).alias("size"))
     main = counts.groupBy("shingle").agg(F.max_by("part", F.struct("size", "part")).alias("main"), F.count(F.lit(1)).alias("parts"))
-    split = stored(cells.join(main.where("parts > 1"), "shingle"), "split-prefixes")
+    # A cell that stands for one class has its bitmap, which rules out most pairs at once.
+    alone = label.groupBy("head", "part").agg(F.min("node").alias("node"), F.count(F.lit(1)).alias("members")).where("members = 1")
+    bitmaps = alone.join(classes.select("node", "parity"), "node").select("head", "part", "parity")
+    split = stored(cells.join(main.where("parts > 1"), "shingle").join(bitmaps, ["head", "part"], "left"), "split-prefixes")
+    apart = (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") != F.col("y.part")) & _may_link("x", "y", percent)
     group_pairs = (
         split.where("part != main")
         .alias("x")
-        .join(split.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.part") != F.col("y.part")) & _may_link("x", "y", percent))
+        .join(split.alias("y"), apart & F.coalesce(_near("x", "y", percent), F.lit(True)))
         .select(
             F.col("x.head").alias("head1"), F.col("x.part").alias("part1"), F.col("y.head").alias("head2"), F.col("y.part").alias("part2")
         )
