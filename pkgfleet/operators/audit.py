@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pkgfleet.functions.counting import distinct_counts
+from pkgfleet.functions.sequencing import assign_ids
 from pkgfleet.sources.catalog import Catalog
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -28,7 +29,11 @@ def _as_instant(value: dt.datetime | str) -> dt.datetime:
 
 def installs_as_of(cat: Catalog, as_of: dt.datetime | str = "2025-01-01 00:00:00") -> DataFrame:
     """Pairs present at ``as_of`` (UTC when naive), decided by each pair's last audit row up to then."""
-    log = cat.install_audit_log.where(F.col("action_timestamp") <= F.lit(_as_instant(as_of)))
+    return _last_installed(cat.install_audit_log.where(F.col("action_timestamp") <= F.lit(_as_instant(as_of))))
+
+
+def _last_installed(log: DataFrame) -> DataFrame:
+    """Pairs whose last row of ``log`` installed them, and ``since`` when."""
     last = log.groupBy("env_id", "version_id").agg(
         F.max(F.struct("action_timestamp", "audit_id", "action")).alias("_last")
     )
@@ -68,3 +73,47 @@ def install_periods(cat: Catalog) -> DataFrame:
         .where("_on")
         .select(F.col("audit_id").alias("installed_audit_id"), "env_id", "version_id", F.col("action_timestamp").alias("installed_at"), "removed_at")
     )
+
+
+def missing_audit_entries(cat: Catalog) -> DataFrame:
+    """Audit rows that bring the log in line with the stored installs.
+
+    A stored pair that the log does not have installed gets an INSTALLED row, a
+    logged one that is not stored a REMOVED row. They carry the log's latest time,
+    so the log then gives the stored installs for that time and any later one.
+    """
+    log, pair = cat.install_audit_log, ["env_id", "version_id"]
+    logged = _last_installed(log.where(F.col("action_timestamp").isNotNull())).select(*pair)
+    stored = cat.environment_package.select(*pair).distinct()
+    rows = (
+        stored.join(logged, pair, "left_anti").withColumn("action", F.lit("INSTALLED"))
+        .unionByName(logged.join(stored, pair, "left_anti").withColumn("action", F.lit("REMOVED")))
+        .withColumn("action_timestamp", F.coalesce(log.agg(F.max("action_timestamp")).scalar(), F.current_timestamp()))
+    )
+    return assign_ids(rows, pair, log.agg(F.max("audit_id")).scalar(), "audit_id").select(log.columns)
+
+
+def outdated_installs_by_month(cat: Catalog) -> DataFrame:
+    """At the start of every month of the log: installs, outdated ones, and the environments that have some.
+
+    An install is outdated from the day on which its package's next later release came out.
+    """
+    later = Window.partitionBy("package_id").orderBy("release_date")
+    dates = cat.package_version.where(F.col("release_date").isNotNull()).select("package_id", "release_date").distinct()
+    versions = cat.package_version.select("version_id", "package_id", "release_date").join(
+        dates.withColumn("next_release", F.lead("release_date").over(later)), ["package_id", "release_date"], "left"
+    )
+    span = cat.install_audit_log.agg(F.min("action_timestamp").alias("lo"), F.max("action_timestamp").alias("hi")).where("lo is not null")
+    first_of = lambda time: F.trunc(utc_day(time), "MM")
+    months = span.select(F.explode(F.sequence(first_of("lo"), first_of("hi"), F.expr("interval 1 month"))).alias("month"), "lo")
+    start = F.timestamp_seconds(F.unix_date("month") * 86_400)
+    months = months.where(start > F.col("lo")).select("month")  # one row a month
+    held = install_periods(cat).join(versions.select("version_id", "next_release"), "version_id")
+    present = held.join(F.broadcast(months), (F.col("installed_at") <= start) & (F.col("removed_at").isNull() | (F.col("removed_at") > start)))
+    per_env = present.groupBy("month", "env_id").agg(
+        F.count(F.lit(1)).alias("installs"), F.count(F.when(F.col("next_release") <= F.col("month"), 1)).alias("outdated")
+    )
+    totals = per_env.groupBy("month").agg(
+        F.sum("installs").alias("installs"), F.sum("outdated").alias("outdated"), F.count(F.when(F.col("outdated") > 0, 1)).alias("environments")
+    )
+    return months.join(totals, "month", "left").fillna(0)

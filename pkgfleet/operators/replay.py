@@ -475,6 +475,35 @@ def conflict_components(cat: Catalog) -> DataFrame:
     return comps.join(sizes, "comp").select("version_id", F.col("comp").alias("component_id"), "component_size")
 
 
+def atomic_group_profile(cat: Catalog) -> DataFrame:
+    """How many requests of the all-or-nothing replay depend on one another: ``env_id, component, requests, groups``.
+
+    Requests of one environment are linked when they are in one group, name one version, or
+    name conflicting versions. A component is named by its smallest ``seq``.
+    """
+    rows = distinct_requests(cat.table("change_request")).select("seq", "env_id", "version_id", "txn_id")
+    env, none = F.coalesce("env_id", F.lit(_NONE)).alias("e"), F.lit(_NONE)
+    by_version = F.struct(env, F.lit("version").alias("kind"), F.coalesce("version_id", none).alias("id"))
+    alone = F.when(F.col("txn_id").isNull(), F.struct(env, F.lit("request").alias("kind"), F.col("seq").alias("id")))
+    group = F.coalesce(alone, F.struct(env, F.lit("group").alias("kind"), F.coalesce("txn_id", none).alias("id")))
+    rows = materialize(rows.withColumns({"_group": group, "_version": F.when(F.col("version_id").isNotNull(), by_version)}))
+    named = rows.where("_version is not null")
+    versions = named.select("_version", F.col("_version.e").alias("e"), F.col("_version.id").alias("version_id")).distinct()
+    conflicts = versions.join(partner_pairs(cat.conflict_pair), "version_id").join(
+        versions.select("e", F.col("version_id").alias("partner_id"), F.col("_version").alias("dst")), ["e", "partner_id"]
+    )
+    links = named.select(F.col("_group").alias("src"), F.col("_version").alias("dst")).unionByName(conflicts.select(F.col("_version").alias("src"), "dst"))
+    parts = connected_components(links).select(F.col("node").alias("_group"), "component")
+    # Groups are counted first, so that a component of very many requests is summed in parts.
+    groups = rows.groupBy("_group").agg(F.min("env_id").alias("env_id"), F.min("seq").alias("first"), F.count(F.lit(1)).alias("n"))
+    return (
+        groups.join(parts, "_group", "left")
+        .groupBy(F.coalesce("component", "_group").alias("_part"))
+        .agg(F.min("env_id").alias("env_id"), F.min("first").alias("component"), F.sum("n").alias("requests"), F.count(F.lit(1)).alias("groups"))
+        .drop("_part")
+    )
+
+
 def conflicting_candidates(cat: Catalog) -> DataFrame:
     """Dry run of the conflict check against the stored snapshot; candidates are not compared with each other."""
     cands = (

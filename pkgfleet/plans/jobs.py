@@ -84,6 +84,8 @@ list_versions = _report(reports.list_versions)
 installs_as_of = _report(audit_ops.installs_as_of)
 audit_daily_activity = _report(audit_ops.audit_daily_activity)
 install_periods = _report(audit_ops.install_periods)
+outdated_installs_by_month = _report(audit_ops.outdated_installs_by_month)
+atomic_group_profile = _report(replay.atomic_group_profile)
 conflict_components = _report(replay.conflict_components)
 conflicting_candidates = _report(replay.conflicting_candidates)
 
@@ -336,6 +338,14 @@ def install_missing_dependencies(spark: SparkSession, location: str) -> DataFram
     return _write_upkeep(spark, cat, upkeep.install_missing_dependencies(cat), "missing_dependencies")
 
 
+def reconcile_audit_log(spark: SparkSession, location: str) -> DataFrame:
+    """Writes the audit rows that untracked loads and cascaded deletes left out."""
+    cat = _catalog(spark, location)
+    out = fresh_location(spark, "reconciled_audit")
+    write_table(audit_ops.missing_audit_entries(cat), out, "install_audit_log", mode="append")
+    return _read(spark, out, "install_audit_log")
+
+
 assign_environment_ids = _report(provisioning.assign_environment_ids)
 
 
