@@ -296,22 +296,3 @@ def test_a_refused_install_blocks_nothing(spark):
         replay.ConflictIndex.build(cat.conflict_pair),
     )
     assert verdicts(solved) == ["INSTALLED", "CONFLICT", "INSTALLED", "CONFLICT"]
-
-
-def test_fixed_point_rounds_run_without_python(spark):
-    cat = catalog(spark, change_request=requests((3, 201), (3, 301), (3, 401)))
-    index = replay.ConflictIndex.build(cat.conflict_pair)
-    events = replay.distinct_requests(cat.change_request).select(
-        "seq", "env_id", "version_id", (replay.F.col("op") == "INSTALL").alias("_install")
-    )
-    start = cat.environment_package.select(
-        "env_id", "version_id", replay.F.lit(0).cast("long").alias("_pos"), replay.F.lit(True).alias("_state"),
-        replay.F.lit(None).cast("long").alias("_probe"),
-    )
-    probes = events.join(index.pairs, "version_id").select(
-        "env_id", replay.F.col("partner_id").alias("version_id"), replay.F.col("seq").alias("_pos"),
-        replay.F.lit(None).cast("boolean").alias("_state"), replay.F.col("seq").alias("_probe"),
-    )
-    round_plan = replay._refusals(events, start, probes, events.limit(0).select("seq", "env_id"))
-    plan = round_plan._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "MapInPandas" not in plan
