@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import codecs
 import json
+import re
 import struct
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
@@ -32,12 +33,29 @@ from pyspark.sql import DataFrame
 
 from pkgfleet.llm.storage import with_fields
 
-#: Runs of text, words and token pairs that a task remembers, of each.
-REMEMBERED = 1 << 19
+#: Short runs of text and token pairs that a Python worker remembers, of each. Workers keep them between tasks.
+REMEMBERED = 1 << 18
+LONGEST_REMEMBERED = 64
 _ROWS_PER_BATCH = 512
 _IDS_PER_PIECE = 4096
 _GPT_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: Letters and digits that came with Unicode 16: tokenizers know them, Python's character database may not.
+_UNICODE_16 = (
+    r"\u1C89-\u1C8A\uA7CB-\uA7CD\uA7DA-\uA7DC\U000105C0-\U000105F3\U00010D40-\U00010D65"
+    r"\U00010D6F-\U00010D85\U00010EC2-\U00010EC4\U00011380-\U00011389\U0001138B\U0001138E"
+    r"\U00011390-\U000113B5\U000113B7\U000113D1\U000113D3\U000116D0-\U000116E3\U00011BC0-\U00011BE0"
+    r"\U00011BF0-\U00011BF9\U00013460-\U000143FA\U00016100-\U0001611D\U00016130-\U00016139"
+    r"\U00016D40-\U00016D6C\U00016D70-\U00016D79\U00018CFF\U0001CCF0-\U0001CCF9\U0001E5D0-\U0001E5ED"
+    r"\U0001E5F0-\U0001E5FA"
+)
+#: The capitals that came with Unicode 16 and 17, with their small forms.
+_SMALL_FORMS = {"\uA7CB": "\u0264", "\uA7DC": "\u019B"}
+_SMALL_FORMS |= {c: chr(ord(c) + 1) for c in "\u1C89\uA7CC\uA7CE\uA7D2\uA7D4\uA7DA"}
+_SMALL_FORMS |= {chr(c): chr(c + 0x20) for c in range(0x10D50, 0x10D66)}
+_SMALL_FORMS |= {chr(c): chr(c + 0x1B) for c in range(0x16EA0, 0x16EB9)}
+_NEW_CAPITALS = re.compile(f"[{''.join(_SMALL_FORMS)}]")
+
 
 def byte_symbols() -> list[str]:
     """The printable character that stands for each byte in byte-level vocabularies."""
@@ -183,8 +201,7 @@ class Tokenizer:
         self.special = special
         self.special_split = regex.compile("(" + "|".join(map(regex.escape, longest_first)) + ")") if special else None
         names = {i: t for t, i in [*model["vocab"].items(), *special.items()]}
-        self.run_ids = lru_cache(REMEMBERED)(self._run_ids)
-        self.word_ids = lru_cache(REMEMBERED)(self._word_ids)
+        self.short_ids = lru_cache(REMEMBERED)(self._run_ids)
         decoder = (spec.get("decoder") or {}).get("type")
         if decoder not in (None, "ByteLevel"):
             raise ValueError(f"unsupported decoder {decoder}")
@@ -196,7 +213,13 @@ class Tokenizer:
 
     def _run_ids(self, run: str) -> bytes:
         """The packed ids of all words in a run of text."""
-        return b"".join(map(self.word_ids, self.split(run)))
+        words = self.split(run)
+        return self._word_ids(run) if words == [run] else b"".join(self._ids(words))
+
+    def _ids(self, runs: list[str]) -> Iterator[bytes]:
+        if len(max(runs, key=len, default="")) <= LONGEST_REMEMBERED:
+            return map(self.short_ids, runs)
+        return (self.short_ids(run) if len(run) <= LONGEST_REMEMBERED else self._run_ids(run) for run in runs)
 
     def _word_ids(self, word: str) -> bytes:
         symbols = "".join([self.bytes[b] for b in word.encode()])
@@ -214,7 +237,7 @@ class Tokenizer:
             part = self.normalize(part)
             if self.prefix_space and part and not part[0].isspace():
                 part = " " + part
-            ids.extend(map(self.run_ids, part.split(" ") if self.spaced else self.split(part)))
+            ids.extend(self._ids(part.split(" ") if self.spaced else self.split(part)))
         return b"".join(ids)
 
     def decode(self, ids: bytes) -> Iterator[str]:
@@ -250,13 +273,17 @@ def _normalizer(spec: dict) -> Callable[[str], str]:
         return lambda text: unicodedata.normalize(kind, text)
     if kind == "Lowercase":
         # Letter by letter: a capital sigma has one small form wherever it stands.
-        return lambda text: text.replace("Σ", "σ").lower()
+        return lambda text: text.lower() if text.isascii() else _lowered(text)
     if kind == "Replace":
         pattern = regex.compile(spec["pattern"].get("Regex") or regex.escape(spec["pattern"]["String"]))
         return lambda text: spec["content"].join(pattern.split(text))
     raise ValueError(f"unsupported normalizer {kind}")
 
 
+def _lowered(text: str) -> str:
+    return _NEW_CAPITALS.sub(lambda found: _SMALL_FORMS[found[0]], text.replace("Σ", "σ").lower())
+
+
 def _splitter(spec: dict) -> tuple[Callable[[str], list[str]], bool, bool]:
     """What cuts a text into words, whether a text gets a leading space, and whether spaces always part words."""
     parts = spec["pretokenizers"] if spec["type"] == "Sequence" else [spec]
@@ -269,7 +296,27 @@ def _splitter(spec: dict) -> tuple[Callable[[str], list[str]], bool, bool]:
         pattern = rule["pattern"]["Regex"]
     else:
         pattern = _GPT_SPLIT
-    return regex.compile(pattern).findall, parts[-1]["add_prefix_space"], len(parts) == 2 and not _may_hold_space(pattern)
+    return _word_finder(pattern), parts[-1]["add_prefix_space"], len(parts) == 2 and not _may_hold_space(pattern)
+
+
+@lru_cache(1)
+def _recent_characters() -> frozenset[str]:
+    """Letters and digits that came after Unicode 16: tokenizers see them as neither."""
+    points = (chr(c) for c in range(0x80, 0x110000) if unicodedata.category(chr(c)) == "Cn")
+    return frozenset(regex.findall(rf"(?V1)[[\p{{L}}\p{{N}}]--[{_UNICODE_16}]]", "".join(points)))
+
+
+def _word_finder(pattern: str) -> Callable[[str], list[str]]:
+    words, recent = regex.compile(pattern), _recent_characters()
+    # Any character that is never assigned shows where the words are.
+    stand_in = dict.fromkeys(map(ord, recent), "\uffff")
+
+    def find(text: str) -> list[str]:
+        if text.isascii() or recent.isdisjoint(text):
+            return words.findall(text)
+        return [text[m.start() : m.end()] for m in words.finditer(text.translate(stand_in))]
+
+    return find
 
 
 def _may_hold_space(pattern: str) -> bool:

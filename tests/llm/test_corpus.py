@@ -91,3 +91,24 @@ def test_tokens_equal_the_library(name):
         packed = own.encode(text)
         assert np.frombuffer(packed, dtype="<u4").tolist() == ids
         assert "".join(own.decode(packed)) == library.decode(ids, skip_special_tokens=False)
+
+
+def test_every_character_is_encoded_as_by_the_library():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        own = Tokenizer(file.read())
+    points = [chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000]
+    texts = ["a".join(points[at : at + 64]) for at in range(0, len(points), 64)]
+    for text, found in zip(texts, Library.from_file(path).encode_batch(texts, add_special_tokens=False)):
+        assert np.frombuffer(own.encode(text), dtype="<u4").tolist() == found.ids, hex(ord(text[0]))
+
+
+def test_long_runs_are_encoded_but_not_remembered():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as file:
+        own = Tokenizer(file.read())
+    text = " ".join(["x1-" * 40, "short", "y" * 500, "short"])
+    assert np.frombuffer(own.encode(text), dtype="<u4").tolist() == Library.from_file(path).encode(text, add_special_tokens=False).ids
+    known = own.short_ids.cache_info().currsize
+    own.encode("z" * 100_000)
+    assert own.short_ids.cache_info().currsize == known
