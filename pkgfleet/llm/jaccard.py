@@ -7,10 +7,11 @@ can only reach the threshold if they share a shingle in a short prefix of that
 order. Then:
 
 1. Classes with the same size and the same shared prefix form one group.
-2. Each member is compared with its group's head, and each head with the pivot
-   of every prefix shingle it holds: the set with the fewest rare shingles
-   there. That links nearly everything that can be linked, with a number of
-   comparisons in proportion to the prefixes instead of the pairs.
+2. Each member is compared with its group's head, and each head with a pivot: of
+   each prefix shingle it holds, the set with the fewest rare shingles. The best
+   pivot comes first; the others follow where they lie in another component. That
+   links nearly everything that can be linked, with a number of comparisons in
+   proportion to the prefixes instead of the pairs.
 3. Pairs of groups that share a prefix shingle, may reach the threshold by size
    and position, and still lie in different components are expanded to their
    members and verified. No link between two components is missed.
@@ -227,8 +228,20 @@ def ngram_jaccard_join(
 
     within = grouped.where("node != head").select(F.col("node").alias("src"), F.col("head").alias("dst"))
     across = groups.alias("x").where((F.col("x.head") != F.col("pivot.head")) & _may_link("x", "pivot", percent))
-    across = across.select(F.col("head").alias("src"), F.col("pivot.head").alias("dst"))
-    near = verified(stored(within.union(across).distinct(), "near-pairs"))
+    across = stored(
+        across.select(F.col("head").alias("src"), F.col("pivot.head").alias("dst"), F.col("pivot.rare").alias("rare")).distinct(), "pivot-pairs"
+    )
+    nearest = across.groupBy("src").agg(F.min(F.struct("rare", "dst")).alias("pivot")).select("src", "pivot.dst")
+    near = verified(stored(within.union(nearest), "near-pairs"))
+    # The other pivots matter only where they lie in another component, and one link joins two components.
+    parts = stored(_components(near, "node", "part"), "near-parts")
+    for end in ("src", "dst"):
+        across = across.join(parts.select(F.col("node").alias(end), F.col("part").alias(f"{end}_part")), end, "left")
+        across = across.withColumn(f"{end}_part", F.coalesce(f"{end}_part", end))
+    across = stored(across.where("src_part != dst_part").drop("rare"), "other-pivots")
+    if not across.isEmpty():
+        bridges = verified(across).join(across, ["src", "dst"]).groupBy("src_part", "dst_part").agg(F.min(F.struct("src", "dst")).alias("link"))
+        near = stored(near.union(bridges.select("link.*")), "near-links")
 
     label = stored(
         grouped.join(_components(near, "node", "part"), "node", "left").withColumn("part", F.coalesce("part", "node")), "parts"
