@@ -53,6 +53,7 @@ def catalog(spark):
 @pytest.mark.parametrize(
     "report, rows",
     [
+        (reports.snapshot_conflicts, 1),
         (reports.upgrade_candidates, ENVS),
     ],
 )
