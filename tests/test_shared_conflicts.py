@@ -54,6 +54,7 @@ def catalog(spark):
     "report, rows",
     [
         (reports.snapshot_conflicts, 1),
+        (reports.active_conflicts, 1),
         (reports.upgrade_candidates, ENVS),
     ],
 )
