@@ -55,6 +55,7 @@ def catalog(spark):
     [
         (reports.snapshot_conflicts, 1),
         (reports.active_conflicts, 1),
+        (reports.environment_health, ENVS),
         (reports.upgrade_candidates, ENVS),
     ],
 )
