@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from pkgfleet.functions.components import connected_components
-from pkgfleet.functions.conflicts import canonical_pairs, partner_pairs
+from pkgfleet.functions.conflicts import canonical_pairs, held_together, partner_pairs
 from pkgfleet.functions.counting import distinct_counts
 from pkgfleet.functions.sequencing import assign_ids
 from pkgfleet.functions.text import normalized_op
@@ -511,10 +511,5 @@ def conflicting_candidates(cat: Catalog) -> DataFrame:
         .select("env_id", "version_id")
         .distinct()
     )
-    held = cat.environment_package.select("env_id", F.col("version_id").alias("partner_id"))
-    return (
-        cands.join(partner_pairs(cat.conflict_pair), "version_id")
-        .join(held, ["env_id", "partner_id"], "left_semi")
-        .select("env_id", "version_id")
-        .distinct()
-    )
+    held = cat.environment_package.select("env_id", F.col("version_id").alias("partner_id")).distinct()
+    return held_together(partner_pairs(cat.conflict_pair), cands, held).select("env_id", "version_id").distinct()

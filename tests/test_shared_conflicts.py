@@ -6,7 +6,7 @@ import pytest
 import small_catalog
 
 from pkgfleet.functions.conflicts import held_together
-from pkgfleet.operators import reports
+from pkgfleet.operators import replay, reports
 
 ENVS, PARTNERS = 200, 50
 
@@ -57,6 +57,7 @@ def catalog(spark):
         (reports.active_conflicts, 1),
         (reports.environment_health, ENVS),
         (reports.upgrade_candidates, ENVS),
+        (replay.conflicting_candidates, 2),
     ],
 )
 def test_reports_do_not_pair_every_environment_with_every_partner(catalog, report, rows):
