@@ -230,11 +230,8 @@ def _components(requested: DataFrame, start_pairs: DataFrame, conflicts: Conflic
     requested = requested.distinct()
     installed = start_pairs.select(F.col("env_id").alias("e"), F.col("version_id").alias("v"))
     present = requested.unionByName(installed.join(requested.select("e").distinct(), "e", "left_semi")).distinct()
-    links = (
-        requested.join(conflicts.pairs.select(F.col("version_id").alias("v"), F.col("partner_id").alias("u")), "v")
-        .join(present.withColumnRenamed("v", "u"), ["e", "u"], "left_semi")
-        .select(_node("e", "v").alias("src"), _node("e", "u").alias("dst"))
-    )
+    linked = held_together(conflicts.pairs, requested.toDF("env_id", "version_id"), present.toDF("env_id", "partner_id"))
+    links = linked.select(_node("env_id", "version_id").alias("src"), _node("env_id", "partner_id").alias("dst"))
     return connected_components(links if groups is None else links.unionByName(groups)).withColumnRenamed("node", "_node")
 
 

@@ -66,6 +66,17 @@ def test_reports_do_not_pair_every_environment_with_every_partner(catalog, repor
     assert _most_joined_rows(found) <= 3 * ENVS
 
 
+@pytest.mark.parametrize("job, module, step", [
+    (replay.replay_change_requests, replay, "connected_components"),
+    (replay.apply_atomic_installs, replay, "connected_components"),
+])
+def test_jobs_link_only_conflicts_that_meet(catalog, monkeypatch, job, module, step):
+    most, original = [], getattr(module, step)
+    monkeypatch.setattr(module, step, lambda rows: most.append(_most_joined_rows(rows)) or original(rows))
+    job(catalog).count()
+    assert most and max(most) <= 3 * ENVS
+
+
 def test_each_meeting_is_found_from_either_side(spark):
     pairs = spark.createDataFrame([(1, 2), (2, 1), (1, 3), (4, 5)], "version_id bigint, partner_id bigint")
     first = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (1, 2), (1, 4)], "env_id bigint, version_id bigint")
