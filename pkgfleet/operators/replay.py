@@ -479,24 +479,29 @@ def atomic_group_profile(cat: Catalog) -> DataFrame:
     name conflicting versions. A component is named by its smallest ``seq``.
     """
     rows = distinct_requests(cat.table("change_request")).select("seq", "env_id", "version_id", "txn_id")
-    env, none = F.coalesce("env_id", F.lit(_NONE)).alias("e"), F.lit(_NONE)
-    by_version = F.struct(env, F.lit("version").alias("kind"), F.coalesce("version_id", none).alias("id"))
-    alone = F.when(F.col("txn_id").isNull(), F.struct(env, F.lit("request").alias("kind"), F.col("seq").alias("id")))
-    group = F.coalesce(alone, F.struct(env, F.lit("group").alias("kind"), F.coalesce("txn_id", none).alias("id")))
-    rows = materialize(rows.withColumns({"_group": group, "_version": F.when(F.col("version_id").isNotNull(), by_version)}))
-    named = rows.where("_version is not null")
-    versions = named.select("_version", F.col("_version.e").alias("e"), F.col("_version.id").alias("version_id")).distinct()
-    conflicts = versions.join(partner_pairs(cat.conflict_pair), "version_id").join(
-        versions.select("e", F.col("version_id").alias("partner_id"), F.col("_version").alias("dst")), ["e", "partner_id"]
+    rows = rows.withColumn("e", F.coalesce("env_id", F.lit(_NONE)))
+    groups = rows.where("txn_id is not null").groupBy("e", "txn_id").agg(F.min("seq").alias("_first"), F.min("version_id").alias("_lead"))
+
+    def node(kind: int, column: str) -> F.Column:
+        return F.when(F.col(column).isNotNull(), F.struct("e", F.lit(kind).alias("kind"), F.col(column).alias("id")))
+
+    # A request stands at its version; without one, at its group's smallest version, or else at its group or itself.
+    at = F.coalesce(node(0, "version_id"), node(0, "_lead"), node(1, "txn_id"), node(2, "seq"))
+    rows = materialize(rows.join(groups, ["e", "txn_id"], "left").withColumn("_node", at))
+    grouped = rows.where("version_id != _lead").select(F.col("_node").alias("src"), node(0, "_lead").alias("dst"))
+    versions = rows.where("version_id is not null").select(F.col("e").alias("env_id"), "version_id").distinct()
+    lo, hi = (versions.withColumnRenamed("version_id", end) for end in ("version_lo", "version_hi"))
+    clashes = held_together(canonical_pairs(cat.conflict_pair), lo, hi, ("version_lo", "version_hi")).withColumnRenamed("env_id", "e")
+    parts = connected_components(grouped.unionByName(clashes.select(node(0, "version_lo").alias("src"), node(0, "version_hi").alias("dst"))))
+    # Requests are counted per node first, so that a component of very many is summed in parts.
+    leads = F.coalesce(F.col("seq") == F.col("_first"), F.lit(True)).cast("long")
+    nodes = rows.groupBy("_node").agg(
+        F.min("env_id").alias("env_id"), F.min("seq").alias("first"), F.count(F.lit(1)).alias("n"), F.sum(leads).alias("groups")
     )
-    links = named.select(F.col("_group").alias("src"), F.col("_version").alias("dst")).unionByName(conflicts.select(F.col("_version").alias("src"), "dst"))
-    parts = connected_components(links).select(F.col("node").alias("_group"), "component")
-    # Groups are counted first, so that a component of very many requests is summed in parts.
-    groups = rows.groupBy("_group").agg(F.min("env_id").alias("env_id"), F.min("seq").alias("first"), F.count(F.lit(1)).alias("n"))
     return (
-        groups.join(parts, "_group", "left")
-        .groupBy(F.coalesce("component", "_group").alias("_part"))
-        .agg(F.min("env_id").alias("env_id"), F.min("first").alias("component"), F.sum("n").alias("requests"), F.count(F.lit(1)).alias("groups"))
+        nodes.join(parts.withColumnRenamed("node", "_node"), "_node", "left")
+        .groupBy(F.coalesce("component", "_node").alias("_part"))
+        .agg(F.min("env_id").alias("env_id"), F.min("first").alias("component"), F.sum("n").alias("requests"), F.sum("groups").alias("groups"))
         .drop("_part")
     )
 

@@ -69,6 +69,7 @@ def test_reports_do_not_pair_every_environment_with_every_partner(catalog, repor
 @pytest.mark.parametrize("job, module, step", [
     (replay.replay_change_requests, replay, "connected_components"),
     (replay.apply_atomic_installs, replay, "connected_components"),
+    (replay.atomic_group_profile, replay, "connected_components"),
 ])
 def test_jobs_link_only_conflicts_that_meet(catalog, monkeypatch, job, module, step):
     most, original = [], getattr(module, step)
