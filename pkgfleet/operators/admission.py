@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pkgfleet.functions.claims import refused_items
-from pkgfleet.functions.conflicts import partner_pairs
+from pkgfleet.functions.conflicts import canonical_pairs, held_together
 from pkgfleet.functions.text import fold_text, id_text
 from pkgfleet.operators.integrity import column_rules, orphan_flags
 from pkgfleet.schema import FOREIGN_KEYS, PRIMARY_KEYS, SCHEMAS, UNIQUE_TEXT
@@ -40,15 +40,12 @@ def _any(conditions: list[F.Column]) -> F.Column:
 
 def _clashing_installs(installs: DataFrame, conflict_pair: DataFrame) -> DataFrame:
     """``(env_id, version_id)`` refused when versions enter each environment in ascending order."""
-    claims = (
-        installs.select("env_id", "version_id")
-        .distinct()
-        .join(partner_pairs(conflict_pair), "version_id")
-        .select(
-            F.struct("env_id", "version_id").alias("item"),
-            F.struct("env_id", F.least("version_id", "partner_id").alias("lo"), F.greatest("version_id", "partner_id").alias("hi")).alias("key"),
-        )
-    )
+    entering = installs.select("env_id", "version_id").distinct()
+    lo, hi = (entering.withColumnRenamed("version_id", end) for end in ("version_lo", "version_hi"))
+    clashes = held_together(canonical_pairs(conflict_pair), lo, hi, ("version_lo", "version_hi"))
+    claims = clashes.select(
+        F.explode(F.array("version_lo", "version_hi")).alias("version_id"), "env_id", F.struct("env_id", "version_lo", "version_hi").alias("key")
+    ).select(F.struct("env_id", "version_id").alias("item"), "key")
     return refused_items(claims).select("item.*")
 
 
