@@ -6,7 +6,7 @@ import pytest
 import small_catalog
 
 from pkgfleet.functions.conflicts import held_together
-from pkgfleet.operators import admission, replay, reports
+from pkgfleet.operators import admission, replay, reports, upkeep
 
 ENVS, PARTNERS = 200, 50
 
@@ -71,6 +71,7 @@ def test_reports_do_not_pair_every_environment_with_every_partner(catalog, repor
     (replay.apply_atomic_installs, replay, "connected_components"),
     (replay.atomic_group_profile, replay, "connected_components"),
     (lambda cat: admission._clashing_installs(cat.environment_package, cat.conflict_pair), admission, "refused_items"),
+    (lambda cat: upkeep.upgrade_environments(cat).report, upkeep, "materialize"),
 ])
 def test_jobs_link_only_conflicts_that_meet(catalog, monkeypatch, job, module, step):
     most, original = [], getattr(module, step)
