@@ -80,6 +80,15 @@ def test_jobs_link_only_conflicts_that_meet(catalog, monkeypatch, job, module, s
     assert most and max(most) <= 3 * ENVS
 
 
+@pytest.mark.parametrize("job", [replay.replay_change_requests, replay.apply_atomic_installs])
+def test_only_requests_that_meet_a_conflict_are_replayed_in_order(catalog, monkeypatch, job):
+    folded, original = [], replay._fold
+    monkeypatch.setattr(replay, "_fold", lambda rows, *rest, **options: folded.append(rows.count()) or original(rows, *rest, **options))
+    verdicts = {r["seq"]: r["verdict"] for r in job(catalog).collect()}
+    assert folded == [2]  # both requests of environment 7
+    assert verdicts == {seq: "CONFLICT" if seq in (7, ENVS + 1) else "DUPLICATE" for seq in range(1, ENVS + 2)}
+
+
 def test_each_meeting_is_found_from_either_side(spark):
     pairs = spark.createDataFrame([(1, 2), (2, 1), (1, 3), (4, 5)], "version_id bigint, partner_id bigint")
     first = spark.createDataFrame([(1, 1), (2, 1), (3, 1), (1, 2), (1, 4)], "env_id bigint, version_id bigint")
