@@ -2,7 +2,7 @@
 
 Every round is a few joins and grouped minima over all nodes at once, so work
 grows with the edges and never with the pairs of nodes that reach each other.
-Rounds are checkpointed.
+Every round is stored.
 """
 
 from __future__ import annotations

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
-from pkgfleet.sources.locations import fresh_location
+from pkgfleet.sources.locations import materialize
 
 #: Ranks rows without an id after all others.
 LAST_ID = 2**63 - 1
@@ -18,10 +18,7 @@ LAST_ID = 2**63 - 1
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to a new folder and return the written rows."""
-    spark = df.sparkSession
-    path = fresh_location(spark, name)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    return materialize(df, name)
 
 
 def rank_id(column: str | Column) -> Column:
