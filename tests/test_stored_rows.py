@@ -4,6 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame
 
+from pkgfleet.operators.graph import package_reach
 from pkgfleet.sources.locations import materialize
 
 
@@ -12,3 +13,10 @@ def test_rows_of_many_parts_are_read_in_few_tasks(spark):
     rows = materialize(reduce(DataFrame.union, parts))
     assert sorted(r["id"] for r in rows.collect()) == list(range(200))
     assert rows.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_a_long_chain_of_packages_is_read_in_few_tasks(spark):
+    length = 12
+    reach = package_reach(spark.createDataFrame([(i, i + 1) for i in range(length)], "src long, dst long"))
+    assert {tuple(r) for r in reach.collect()} == {(i, j, j - i) for i in range(length) for j in range(i + 1, length + 1)}
+    assert reach.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
