@@ -3,8 +3,10 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from small_catalog import catalog
 
 from pkgfleet.operators.graph import package_reach
+from pkgfleet.operators.upkeep import install_missing_dependencies
 from pkgfleet.sources.locations import materialize
 
 
@@ -20,3 +22,20 @@ def test_a_long_chain_of_packages_is_read_in_few_tasks(spark):
     reach = package_reach(spark.createDataFrame([(i, i + 1) for i in range(length)], "src long, dst long"))
     assert {tuple(r) for r in reach.collect()} == {(i, j, j - i) for i in range(length) for j in range(i + 1, length + 1)}
     assert reach.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
+
+
+def test_dependencies_met_one_after_another_are_read_in_few_tasks(spark):
+    # Version 10 * p of each package requires the next package, so each round installs one more.
+    length = 4
+    cat = catalog(
+        spark,
+        software_package=[(p, f"package {p}", None) for p in range(1, length + 1)],
+        package_version=[(10 * p, p, "1", None) for p in range(1, length + 1)],
+        environment=[(1, 1, "env", None)],
+        environment_package=[(1, 10, 1)],
+        version_dependency=[(10 * p, p + 1, None) for p in range(1, length)],
+        conflict_pair=[],
+    )
+    report = install_missing_dependencies(cat).report
+    assert {tuple(r) for r in report.collect()} == {(1, p, 10 * p, p - 1) for p in range(2, length + 1)}
+    assert report.rdd.getNumPartitions() <= 2 * spark.sparkContext.defaultParallelism
