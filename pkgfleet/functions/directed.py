@@ -2,7 +2,8 @@
 
 Every round is a few joins and grouped minima over all nodes at once, so work
 grows with the edges and never with the pairs of nodes that reach each other.
-Every round is stored.
+Every round is stored, and joined by merging: a broadcast would send all labels
+through the driver in each round.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ def _without_dead_ends(edges: DataFrame) -> DataFrame:
     size, before = edges.count(), None
     while size != before:
         entered, left = edges.select(F.col("dst").alias("src")).distinct(), edges.select(F.col("src").alias("dst")).distinct()
-        edges = materialize(edges.join(entered, "src", "left_semi").join(left, "dst", "left_semi"))
+        edges = materialize(edges.join(entered.hint("merge"), "src", "left_semi").join(left.hint("merge"), "dst", "left_semi"))
         size, before = edges.count(), size
     return edges
 
@@ -35,11 +36,11 @@ def _extremes(edges: DataFrame) -> DataFrame:
     labels = materialize(nodes.select("node", rank.alias("above"), rank.alias("below")))
     none = F.lit(None).cast(labels.schema["above"].dataType)
     while True:
-        down = edges.join(labels.withColumnRenamed("node", "src"), "src").select(F.col("dst").alias("node"), "above", none.alias("below"))
-        up = edges.join(labels.withColumnRenamed("node", "dst"), "dst").select(F.col("src").alias("node"), none.alias("above"), "below")
+        down = edges.join(labels.withColumnRenamed("node", "src").hint("merge"), "src").select(F.col("dst").alias("node"), "above", none.alias("below"))
+        up = edges.join(labels.withColumnRenamed("node", "dst").hint("merge"), "dst").select(F.col("src").alias("node"), none.alias("above"), "below")
         offers = labels.unionByName(down).unionByName(up)
         step = materialize(offers.groupBy("node").agg(F.min("above").alias("above"), F.min("below").alias("below")))
-        settled = step.join(labels, ["node", "above", "below"], "left_anti").isEmpty()
+        settled = step.join(labels.hint("merge"), ["node", "above", "below"], "left_anti").isEmpty()
         labels = step
         if settled:
             return labels
@@ -58,7 +59,7 @@ def strong_components(edges: DataFrame) -> DataFrame:
         labels = _extremes(edges)
         found.append(labels.where("above = below").select("node", F.col("above.id").alias("_root")))
         src, dst = (labels.where("above != below").select(F.col("node").alias(x), "above", "below") for x in ("src", "dst"))
-        edges = edges.join(src, "src").join(dst, ["dst", "above", "below"]).select("src", "dst")
+        edges = edges.join(src.hint("merge"), "src").join(dst.hint("merge"), ["dst", "above", "below"]).select("src", "dst")
         edges = _without_dead_ends(materialize(edges))
     members = reduce(DataFrame.unionByName, found)
     names = members.groupBy("_root").agg(F.min("node").alias("component"))
@@ -70,9 +71,9 @@ def tiers(edges: DataFrame) -> DataFrame:
     edges = materialize(edges)
     levels = materialize(edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct().withColumn("tier", F.lit(1)))
     while True:
-        raised = edges.join(levels.withColumnRenamed("node", "dst"), "dst").select(F.col("src").alias("node"), (F.col("tier") + 1).alias("tier"))
+        raised = edges.join(levels.withColumnRenamed("node", "dst").hint("merge"), "dst").select(F.col("src").alias("node"), (F.col("tier") + 1).alias("tier"))
         step = materialize(levels.unionByName(raised).groupBy("node").agg(F.max("tier").alias("tier")))
-        settled = step.join(levels, ["node", "tier"], "left_anti").isEmpty()
+        settled = step.join(levels.hint("merge"), ["node", "tier"], "left_anti").isEmpty()
         levels = step
         if settled:
             return levels
