@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import codecs
 import json
-import re
 import struct
 import unicodedata
 from collections.abc import Callable, Iterable, Iterator
@@ -54,7 +53,7 @@ _SMALL_FORMS = {"\uA7CB": "\u0264", "\uA7DC": "\u019B"}
 _SMALL_FORMS |= {c: chr(ord(c) + 1) for c in "\u1C89\uA7CC\uA7CE\uA7D2\uA7D4\uA7DA"}
 _SMALL_FORMS |= {chr(c): chr(c + 0x20) for c in range(0x10D50, 0x10D66)}
 _SMALL_FORMS |= {chr(c): chr(c + 0x1B) for c in range(0x16EA0, 0x16EB9)}
-_NEW_CAPITALS = re.compile(f"[{''.join(_SMALL_FORMS)}]")
+_NEW_CAPITALS, _FOLDED = frozenset(_SMALL_FORMS), str.maketrans(_SMALL_FORMS)
 
 
 def byte_symbols() -> list[str]:
@@ -75,7 +74,7 @@ class Merges:
         self.lookahead = max((self.length(a) + self.length(b) for a, b in self.rank), default=1)
         self.tokens = ahocorasick.Automaton()
         for token in vocab:
-            self.tokens.add_word(token, token)
+            self.tokens.add_word(token, (token, len(token) - 1, bool(suffix) and token.endswith(suffix)))
         self.tokens.make_automaton()
         self.may_follow = lru_cache(REMEMBERED)(self._may_follow)
         self.last_merge = lru_cache(None)(self._last_merge)
@@ -137,13 +136,17 @@ class Transducer:
         follows, ending, old = self.merges.may_follow, self.ending, len(self.seen)
         self.seen += symbols
         ending.extend([None] * len(symbols))
-        text, extra = self.seen + tail, len(tail)
-        for last, token in self.merges.tokens.iter(text, max(0, old + 1 - self.merges.lookahead)):
-            end = last + 1 - extra
-            # The last symbol of a word is one with its mark, so only marked tokens end there.
-            if end > old and ending[end] is None and (not extra or end == len(self.seen) and token.endswith(tail)):
-                start = last + 1 - len(token)
-                before = ending[start]
+        text, size = self.seen + tail, len(self.seen)
+        # The last symbol of a word is one with its mark, so only marked tokens end there.
+        marked_from, text_end = (size if tail else size + 1), len(text)
+        for last, (token, back, marked) in self.merges.tokens.iter(text, max(0, old + 1 - self.merges.lookahead)):
+            end = last + 1
+            if end >= marked_from:
+                if end < text_end or not marked:
+                    continue
+                end = size
+            if end > old and ending[end] is None:
+                before = ending[last - back]
                 if before is not None and follows(before, token):
                     ending[end] = token
 
@@ -177,9 +180,9 @@ class Transducer:
         self.seen, self.ending = self.seen[agreed:], [out[-1], *self.ending[agreed + 1 :]]
         return out
 
-    def finish(self, symbol: str) -> list[str]:
-        """The remaining tokens, after the word's last symbol."""
-        self._read(symbol, self.merges.suffix)
+    def finish(self, symbols: str) -> list[str]:
+        """The remaining tokens, after the word's last symbols."""
+        self._read(symbols, self.merges.suffix)
         return self._take(len(self.seen))
 
 
@@ -196,6 +199,7 @@ class Tokenizer:
         self.normalize = _chain(_normalizer, spec["normalizer"], "normalizers")
         self.split, self.prefix_space, self.spaced = _splitter(spec["pre_tokenizer"])
         self.bytes = byte_symbols()
+        self.symbols = dict(enumerate(self.bytes))
         special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         longest_first = sorted(special, key=len, reverse=True)
         self.special = special
@@ -222,15 +226,17 @@ class Tokenizer:
         return (self.short_ids(run) if len(run) <= LONGEST_REMEMBERED else self._run_ids(run) for run in runs)
 
     def _word_ids(self, word: str) -> bytes:
-        symbols = "".join([self.bytes[b] for b in word.encode()])
+        symbols = word.encode().decode("latin-1").translate(self.symbols)
         transducer = Transducer(self.merges)
-        tokens = [*transducer.feed(symbols[:-1]), *transducer.finish(symbols[-1])]
+        # A short word is read in one go.
+        rest = max(0, len(symbols) - LONGEST_REMEMBERED)
+        tokens = [*transducer.feed(symbols[:rest]), *transducer.finish(symbols[rest:])]
         return _packed([self.merges.vocab[t] for t in tokens])
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit integers."""
         ids: list[bytes] = []
-        for part in self.special_split.split(text) if self.special_split else [text]:
+        for part in self.special_split.split(text) if any(t in text for t in self.special) else [text]:
             if part in self.special:
                 ids.append(_packed([self.special[part]]))
                 continue
@@ -281,7 +287,8 @@ def _normalizer(spec: dict) -> Callable[[str], str]:
 
 
 def _lowered(text: str) -> str:
-    return _NEW_CAPITALS.sub(lambda found: _SMALL_FORMS[found[0]], text.replace("Σ", "σ").lower())
+    text = text.replace("Σ", "σ").lower()
+    return text if _NEW_CAPITALS.isdisjoint(text) else text.translate(_FOLDED)
 
 
 def _splitter(spec: dict) -> tuple[Callable[[str], list[str]], bool, bool]:

@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer as Library
 
-from pkgfleet.llm.bpe import Tokenizer
+from pkgfleet.llm.bpe import Merges, Tokenizer, Transducer
 from pkgfleet.llm.jaccard import ngram_jaccard_join
 from pkgfleet.llm.radix import exact_duplicates
 from pkgfleet.llm.substrings import drop_repeated_passages
@@ -112,3 +112,11 @@ def test_long_runs_are_encoded_but_not_remembered():
     known = own.short_ids.cache_info().currsize
     own.encode("z" * 100_000)
     assert own.short_ids.cache_info().currsize == known
+
+
+def test_the_end_of_a_word_may_come_in_one_go():
+    merges = Merges({t: i for i, t in enumerate(["a", "b", "ab", "b</w>", "ab</w>", "abab</w>"])}, [("a", "b</w>"), ("a", "b"), ("ab", "ab</w>")], "</w>")
+    for word, tokens in {"ab": ["ab</w>"], "abab": ["abab</w>"], "aabab": ["a", "abab</w>"], "bab": ["b", "ab</w>"]}.items():
+        for cut in range(len(word)):
+            reader = Transducer(merges)
+            assert [*reader.feed(word[:cut]), *reader.finish(word[cut:])] == tokens
