@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pkgfleet.functions.counting import distinct_counts
 from pkgfleet.functions.sequencing import assign_ids
 from pkgfleet.sources.catalog import Catalog
+from pkgfleet.sources.locations import materialize
 
 _MICROS_PER_DAY = 86_400_000_000
 
@@ -75,6 +76,22 @@ def install_periods(cat: Catalog) -> DataFrame:
     )
 
 
+def unlogged_changes(cat: Catalog) -> DataFrame:
+    """``(env_id, version_id, action)`` where the log's last word on a pair and the stored installs differ.
+
+    Both are grouped together, so that a task holds and sorts each row once. A pair
+    without an environment or version equals no other.
+    """
+    pair, log = ["env_id", "version_id"], cat.install_audit_log.where(F.col("action_timestamp").isNotNull())
+    logged = log.select(*pair, F.struct("action_timestamp", "audit_id", "action").alias("_last"))
+    rows = logged.unionByName(cat.environment_package.select(*pair, F.lit(True).alias("_stored")), allowMissingColumns=True)
+    pairs = rows.groupBy(*pair).agg(F.max("_last").alias("_last"), F.max("_stored").alias("_stored"))
+    stored, on = F.col("_stored").isNotNull(), F.col("_last.action").eqNullSafe("INSTALLED")
+    unknown = F.col("env_id").isNull() | F.col("version_id").isNull()
+    actions = F.array(F.when(stored & (unknown | ~on), F.lit("INSTALLED")), F.when(on & (unknown | ~stored), F.lit("REMOVED")))
+    return pairs.select(*pair, F.explode(F.array_compact(actions)).alias("action"))
+
+
 def missing_audit_entries(cat: Catalog) -> DataFrame:
     """Audit rows that bring the log in line with the stored installs.
 
@@ -82,15 +99,12 @@ def missing_audit_entries(cat: Catalog) -> DataFrame:
     logged one that is not stored a REMOVED row. They carry the log's latest time,
     so the log then gives the stored installs for that time and any later one.
     """
-    log, pair = cat.install_audit_log, ["env_id", "version_id"]
-    logged = _last_installed(log.where(F.col("action_timestamp").isNotNull())).select(*pair)
-    stored = cat.environment_package.select(*pair).distinct()
-    rows = (
-        stored.join(logged, pair, "left_anti").withColumn("action", F.lit("INSTALLED"))
-        .unionByName(logged.join(stored, pair, "left_anti").withColumn("action", F.lit("REMOVED")))
-        .withColumn("action_timestamp", F.coalesce(log.agg(F.max("action_timestamp")).scalar(), F.current_timestamp()))
+    log = cat.install_audit_log
+    # Numbering reads its rows twice: to find ranges, and to deal the rows to them.
+    rows = materialize(unlogged_changes(cat)).withColumn(
+        "action_timestamp", F.coalesce(log.agg(F.max("action_timestamp")).scalar(), F.current_timestamp())
     )
-    return assign_ids(rows, pair, log.agg(F.max("audit_id")).scalar(), "audit_id").select(log.columns)
+    return assign_ids(rows, ["env_id", "version_id"], log.agg(F.max("audit_id")).scalar(), "audit_id").select(log.columns)
 
 
 def outdated_installs_by_month(cat: Catalog) -> DataFrame:

@@ -58,3 +58,8 @@ def test_filters_and_columns_reach_the_scan(cat):
     plan = _plan(reports.versions_released_between(cat))
     assert "GreaterThanOrEqual(release_date,2025-01-01)" in plan
     assert "ReadSchema: struct<version_id:bigint,version_no:string,release_date:date>" in plan
+
+
+def test_log_and_installs_are_compared_in_one_shuffle(cat):
+    plan = _plan(audit.unlogged_changes(cat))
+    assert "Join" not in plan and plan.count("Exchange ") == 1
